@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -25,6 +25,8 @@ CSV_WRITE_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "quoteAll": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -44,21 +46,18 @@ def land_csv_deliveries(df: DataFrame, root: str, batch_column: str = "file_date
 def read_csv_delivery(spark: SparkSession, root: str, schema: StructType,
                       batch_column: str = "file_date", batch: str | None = None,
                       options: dict | None = None) -> DataFrame:
-    """Read delivered CSV with ``schema`` plus the batch column from the folder name.
+    """Read delivered CSV with ``schema`` plus the batch column taken from the folder name.
 
     With ``batch`` given only that batch's folder is listed and read.
     """
     opts = dict(CSV_READ_OPTIONS)
     opts.update(options or {})
-    reader = spark.read.options(**opts).schema(schema)
     if batch is not None:
-        df = reader.csv(f"{root}/{batch_column}={batch}")
+        df = spark.read.options(**opts).schema(schema).csv(f"{root}/{batch_column}={batch}")
         return df.withColumn(batch_column, F.lit(batch))
-    full = StructType(list(schema.fields) + [
-        f for f in [_string_field(batch_column)]])
-    return spark.read.options(**opts).schema(full).csv(root)
+    return spark.read.options(**opts).schema(with_batch_column(schema, batch_column)).csv(root)
 
 
-def _string_field(name: str):
-    from pyspark.sql.types import StringType, StructField
-    return StructField(name, StringType(), True)
+def with_batch_column(schema: StructType, batch_column: str = "file_date") -> StructType:
+    """``schema`` followed by the string batch column read from folder names."""
+    return StructType(list(schema.fields) + [StructField(batch_column, StringType(), True)])
