@@ -22,6 +22,11 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and p.name != "prelude.sql")
 
 
+def prelude() -> str:
+    """The shared common table expressions, to be continued by a query body."""
+    return _read("prelude.sql").rstrip() + "\n"
+
+
 def reference_sql(query: str) -> str:
     """Complete DuckDB SQL for ``query``: the prelude followed by the query's body."""
-    return _read("prelude.sql").rstrip() + "\n" + _read(f"{query}.sql")
+    return prelude() + _read(f"{query}.sql")
