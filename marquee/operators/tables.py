@@ -52,8 +52,9 @@ class Lake:
     """External Parquet tables under ``root``, registered in catalog database ``database``."""
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None,
-                 compression: str = "zstd"):
+                 compression: str = "zstd", rows_per_file: int = 2_000_000):
         self.spark = spark
+        self.rows_per_file = rows_per_file
         self.root = root.rstrip("/")
         self.database = database or f"marquee_{uuid.uuid4().hex[:10]}"
         self.compression = compression
@@ -128,17 +129,20 @@ class Lake:
             df = self._check_schema(table, df)
         checkpoint_root(self.spark)
         staged = df.checkpoint(eager=True)
-        touched = _touched_partitions(staged, keys, partition_col)
+        counts = _touched_partitions(staged, keys, partition_col)
         if not self.exists(table):
             self._create(table, staged.schema, partition_col)
-            if touched:
-                staged.write.insertInto(self.name(table))
+            if counts:
+                _spread(staged, partition_col, counts, self.rows_per_file).write.insertInto(
+                    self.name(table))
             return self.read(table)
-        if not touched:
+        if not counts:
             return self.read(table)
-        current = self.read(table).where(F.col(partition_col).isin(touched))
-        merged = current.join(staged, keys, "left_anti").unionByName(staged)
-        merged.select(self.columns(table)).write.insertInto(self.name(table), overwrite=True)
+        current = self.read(table).where(F.col(partition_col).isin(list(counts)))
+        merged = (current.join(staged, keys, "left_anti").unionByName(staged)
+                  .select(self.columns(table)))
+        _spread(merged, partition_col, counts, self.rows_per_file).write.insertInto(
+            self.name(table), overwrite=True)
         return self.read(table)
 
     def reload_partitions(self, df: DataFrame, table: str, keys: list[str] | None, partition_col: str,
@@ -152,16 +156,20 @@ class Lake:
             df = self._check_schema(table, df)
         checkpoint_root(self.spark)
         staged = df.checkpoint(eager=True)
-        touched = _touched_partitions(staged, keys, partition_col)
-        stray = sorted(set(touched) - set(values))
+        counts = _touched_partitions(staged, keys, partition_col)
+        stray = sorted(set(counts) - set(values))
         if stray:
             raise ValueError(f"rows for partitions {stray} outside the reload {values}")
         if not self.exists(table):
             self._create(table, staged.schema, partition_col)
-        for value in sorted(set(values) - set(touched)):
-            self.delete_partition(table, partition_col, value)
-        if touched:
-            staged.select(self.columns(table)).write.insertInto(self.name(table), overwrite=True)
+        emptied = set(values) - set(counts)
+        if emptied:
+            present = {p.split("=", 1)[1] for p in self.partitions(table)}
+            for value in sorted(emptied & present):
+                self._empty_partition(table, partition_col, value)
+        if counts:
+            _spread(staged.select(self.columns(table)), partition_col, counts,
+                    self.rows_per_file).write.insertInto(self.name(table), overwrite=True)
         return self.read(table)
 
     def replace_partitions(self, df: DataFrame, table: str, partition_col: str,
@@ -179,49 +187,71 @@ class Lake:
         spec = f"PARTITION (`{partition_col}` = {_literal(value)})"
         if not self.spark.sql(f"SHOW PARTITIONS {self.name(table)} {spec}").take(1):
             return
+        self._empty_partition(table, partition_col, value)
+
+    def _empty_partition(self, table: str, partition_col: str, value: str) -> None:
+        spec = f"PARTITION (`{partition_col}` = {_literal(value)})"
         schema = self.read(table).schema
         empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
                           for f in schema.fields if f.name != partition_col)
         self.spark.sql(f"INSERT OVERWRITE {self.name(table)} {spec} SELECT {empty} WHERE false")
         self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {spec}")
 
-    def compact(self, table: str, partition_col: str, files_per_partition: int = 1,
-                max_records_per_file: int = 5_000_000) -> DataFrame:
-        """Rewrite every partition into ``files_per_partition`` files, rows unchanged.
+    def compact(self, table: str, partition_col: str) -> DataFrame:
+        """Rewrite every partition into as few files as ``rows_per_file`` allows, rows unchanged.
 
         The rows are staged first, so the rewrite never reads files it replaces.
-        ``max_records_per_file`` bounds file size for partitions that are large.
         """
         checkpoint_root(self.spark)
         rows = self.read(table).checkpoint(eager=True)
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(files_per_partition))
-        (rows.repartition(partition_col, salt).select(self.columns(table))
-         .write.option("maxRecordsPerFile", max_records_per_file)
-         .insertInto(self.name(table), overwrite=True))
+        counts = _touched_partitions(rows, None, partition_col)
+        if counts:
+            _spread(rows.select(self.columns(table)), partition_col, counts,
+                    self.rows_per_file).write.insertInto(self.name(table), overwrite=True)
         return self.read(table)
 
 
-def _touched_partitions(staged: DataFrame, keys: list[str] | None, partition_col: str) -> list[str]:
-    """Validate keys in one aggregation and return the partition values present.
+def _touched_partitions(staged: DataFrame, keys: list[str] | None,
+                        partition_col: str) -> dict[str, int]:
+    """Validate keys in one aggregation; return rows per partition value present.
 
     Only one summary row per touched partition reaches the driver. Without
-    ``keys`` only the partition values are found.
+    ``keys`` only the partition values and their row counts are found.
     """
     if keys is None:
-        rows = staged.select(partition_col).distinct().collect()
-        if any(r[0] is None for r in rows):
+        summary = (staged.groupBy(partition_col).agg(F.count(F.lit(1)).alias("rows"))
+                   .collect())
+        if any(r[partition_col] is None for r in summary):
             raise KeyViolation(f"null values in partition column {partition_col}")
-        return sorted(r[0] for r in rows)
+        return {r[partition_col]: r["rows"] for r in summary}
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
     summary = (staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
                .groupBy(partition_col)
-               .agg(F.max("n").alias("max_n"), F.count_if(null_key).alias("null_keys"))
+               .agg(F.max("n").alias("max_n"), F.count_if(null_key).alias("null_keys"),
+                    F.sum("n").alias("rows"))
                .collect())
     for row in summary:
         if row["null_keys"]:
             raise KeyViolation(f"null key values in partition {row[partition_col]!r}")
         if row["max_n"] > 1:
             raise KeyViolation(f"repeated key values in partition {row[partition_col]!r}")
-    return sorted(row[partition_col] for row in summary)
+    return {row[partition_col]: row["rows"] for row in summary}
+
+
+def _spread(df: DataFrame, partition_col: str, counts: dict[str, int],
+            rows_per_file: int) -> DataFrame:
+    """Distribute rows so each partition is written by ``ceil(rows / rows_per_file)`` tasks.
+
+    A small partition becomes one file; a large one is split evenly by a hash of
+    the whole row, so no single task writes a hot batch and files stay bounded.
+    """
+    files = {v: max(1, -(-n // rows_per_file)) for v, n in counts.items()}
+    total = max(1, sum(files.values()))
+    if all(k == 1 for k in files.values()):
+        return df.repartition(total, partition_col)
+    pairs = [x for v, k in sorted(files.items()) for x in (F.lit(v), F.lit(k))]
+    per_value = F.coalesce(F.element_at(F.create_map(*pairs), F.col(partition_col)), F.lit(1))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), per_value)
+    return df.repartition(total, partition_col, salt)

@@ -141,3 +141,12 @@ def test_upsert_equals_dictionary_update(spark, first, second):
         lake.upsert(spark.createDataFrame(list(unique.values()), SCHEMA), "p", KEY, "file_date")
         expected.update(unique)
     assert rows(lake, "p") == sorted(expected.values(), key=repr)
+
+
+def test_large_partitions_are_split_across_files(spark, scratch):
+    lake = Lake(spark, scratch, rows_per_file=10)
+    src = spark.createDataFrame([(k, "v", C) for k in range(55)] + [(1, "w", A)], SCHEMA)
+    lake.upsert(src, "big", KEY, "file_date")
+    assert len(rows(lake, "big")) == 56
+    assert len([f for f in files(lake, C, "big") if f.endswith(".parquet")]) >= 2
+    assert len([f for f in files(lake, A, "big") if f.endswith(".parquet")]) == 1
