@@ -20,8 +20,7 @@ from marquee.session import checkpoint_root
 
 def _linked(cat: Catalogue, table: str, *columns: str) -> DataFrame:
     """Current links of ``table`` with the given current-movie columns."""
-    movies = cat.current.select("movie_id", *columns)
-    return cat.current_links(table).join(movies, "movie_id")
+    return cat.current_links(table, columns)
 
 
 def country_distinct_movie_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,11 +81,15 @@ def company_yearly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _country_company_movies(cat: Catalogue) -> DataFrame:
-    """(country_id, company_id, movie_id, revenue) for current movies linked to both."""
-    countries = cat.current_country_links()
-    companies = cat.current_company_links()
-    revenue = cat.current.select("movie_id", "revenue")
-    return countries.join(companies, "movie_id").join(revenue, "movie_id")
+    """(country_id, company_id, movie_id, revenue) for current movies linked to both.
+
+    Both link sides carry the same current-movie columns, so Spark computes the
+    current versions once and reuses the exchange.
+    """
+    countries = cat.current_country_links("revenue")
+    companies = cat.current_company_links("revenue").drop("revenue")
+    return countries.join(companies, "movie_id").select("country_id", "company_id", "movie_id",
+                                                        "revenue")
 
 
 def company_rank_by_country(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:

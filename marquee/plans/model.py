@@ -40,19 +40,23 @@ def current_movies(movies: DataFrame) -> DataFrame:
 
 
 def current_links(current: DataFrame, links: DataFrame, id_col: str,
-                  known_ids: DataFrame | None) -> DataFrame:
-    """Distinct (movie_id, id) links sent in each movie's current batch.
+                  known_ids: DataFrame | None, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct (movie_id, id) links sent in each movie's current batch, with ``columns``
+    of the movie's current version.
 
-    Links are first cut to the current (movie, batch) keys, then deduplicated,
-    then checked against the dimension's ids (a small, broadcastable side).
+    Links are deduplicated and checked against the dimension's ids (a small
+    side) first, then joined once with the current versions: each movie has one
+    current batch, so the join keeps the links distinct.
     """
-    keys = current.select(F.col("movie_id").alias("m"), F.col("file_date").alias("f"))
-    cut = (links.where(F.col(id_col).isNotNull())
-           .join(keys, (links["movie_id"] == keys["m"]) & (links["file_date"] == keys["f"]))
-           .select(F.col("m").alias("movie_id"), F.col(id_col)).distinct())
-    if known_ids is None:
-        return cut
-    return cut.join(known_ids, id_col, "left_semi")
+    distinct = (links.where(F.col(id_col).isNotNull())
+                .select("movie_id", id_col, "file_date").distinct())
+    if known_ids is not None:
+        distinct = distinct.join(known_ids, id_col, "left_semi")
+    movies = current.select(F.col("movie_id").alias("m"), F.col("file_date").alias("f"),
+                            *columns)
+    return (distinct.join(movies, (distinct["movie_id"] == movies["m"])
+                          & (distinct["file_date"] == movies["f"]))
+            .select(F.col("m").alias("movie_id"), id_col, *columns))
 
 
 class Catalogue:
@@ -118,19 +122,20 @@ class Catalogue:
     def links(self, table: str) -> DataFrame:
         return self.raw.links(table)
 
-    def current_links(self, table: str, check_dimension: bool = True) -> DataFrame:
+    def current_links(self, table: str, columns: tuple[str, ...] = ()) -> DataFrame:
+        """Current links of ``table`` whose id exists in its dimension, with movie ``columns``."""
         id_col = schemas.LINK_TABLES[table]
-        known = self.known_ids(id_col) if check_dimension else None
-        return current_links(self.current, self.links(table), id_col, known)
+        return current_links(self.current, self.links(table), id_col, self.known_ids(id_col),
+                             tuple(columns))
 
-    def current_genre_links(self) -> DataFrame:
-        return self.current_links("movies_genres")
+    def current_genre_links(self, *columns: str) -> DataFrame:
+        return self.current_links("movies_genres", columns)
 
-    def current_country_links(self) -> DataFrame:
-        return self.current_links("productions_countries")
+    def current_country_links(self, *columns: str) -> DataFrame:
+        return self.current_links("productions_countries", columns)
 
-    def current_company_links(self) -> DataFrame:
-        return self.current_links("movies_companies")
+    def current_company_links(self, *columns: str) -> DataFrame:
+        return self.current_links("movies_companies", columns)
 
-    def current_language_links(self) -> DataFrame:
-        return self.current_links("movies_languages")
+    def current_language_links(self, *columns: str) -> DataFrame:
+        return self.current_links("movies_languages", columns)
