@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.parse import parse_double
 from marquee.operators.graph import connected_components
+from marquee.operators.ranking import percent_rank_within
 from marquee.operators.sampling import bernoulli_sample
 from marquee.operators.sketches import approx_distinct_by
 from marquee.plans.model import Catalogue
@@ -179,12 +180,16 @@ def genre_revenue_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_percentile_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each current movie's percent rank of revenue within its release year."""
+    """Each current movie's percent rank of revenue within its release year.
+
+    Exact, and computed so that a release year holding much of the catalogue is
+    spread over many tasks (see ``operators.ranking``).
+    """
     cat = Catalogue(spark, tables_dir)
     rows = (cat.current.where(F.col("revenue").isNotNull() & F.col("year_release_date").isNotNull())
             .select("movie_id", "year_release_date", "revenue"))
-    w = Window.partitionBy("year_release_date").orderBy("revenue")
-    return rows.withColumn("percent_rank", F.percent_rank().over(w))
+    ranked = percent_rank_within(rows, "year_release_date", "revenue")
+    return ranked.select("movie_id", "year_release_date", "revenue", "percent_rank")
 
 
 def genre_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:

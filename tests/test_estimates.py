@@ -86,3 +86,18 @@ def test_components_match_union_find(spark, data_root):
     got = {r.company_id: (r.component_id, r.component_size)
            for r in analytics.company_collaboration_components(spark, folder).collect()}
     assert got == expected
+
+
+def test_percent_rank_within_matches_window(spark):
+    """The distributed percent rank equals the window function, with a hot group and ties."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from marquee.operators.ranking import percent_rank_within
+
+    rows = [(i, 1 if i % 3 else 2 + i % 5, float(i % 17)) for i in range(600)] + [(999, 42, 1.0)]
+    df = spark.createDataFrame(rows, "id int, g int, v double")
+    got = percent_rank_within(df, "g", "v", partitions=7).select("id", "percent_rank")
+    want = df.withColumn("percent_rank", F.percent_rank().over(Window.partitionBy("g").orderBy("v")))
+    assert sorted(tuple(r) for r in got.collect()) == \
+        sorted(tuple(r) for r in want.select("id", "percent_rank").collect())
