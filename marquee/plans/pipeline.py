@@ -2,15 +2,16 @@
 
 The run lands the batch's raw movie lines and the current language snapshot as
 CSV files in the bronze layout, reads them back with the declared schemas, and
-then loads, in order: the language snapshot, the genre and country snapshots,
-the batch's company deliveries and links, the batch's movies, and the batch's
-rows of both gold tables built from the silver tables. Every write is a keyed
+then loads the language, genre and country snapshots, the batch's company
+deliveries, links and movies (concurrently), and finally the batch's rows of
+both gold tables built from the silver tables. Every write is a keyed
 upsert or a snapshot overwrite, so running the same batch again adds no rows.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,24 +48,40 @@ def land_batch(raw: RawTables, bronze_root: str, file_date: str, snapshot: str |
                             f"{bronze_root}/language")
 
 
+def _run_concurrently(steps, workers: int) -> None:
+    """Run independent loads as concurrent Spark jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def run_weekly_batch(lake: Lake, raw: RawTables, bronze_root: str, file_date: str,
                      snapshot: str | None, environment: str = "",
-                     ingestion_ts: _dt.datetime | None = None) -> DataFrame:
-    """Load one batch from its bronze CSV files into silver and gold; return the audit."""
+                     ingestion_ts: _dt.datetime | None = None,
+                     parallel_loads: int = 4) -> DataFrame:
+    """Load one batch from its bronze CSV files into silver and gold; return the audit.
+
+    The silver loads write different tables and do not depend on each other, so
+    they are submitted as concurrent Spark jobs; the gold tables follow once all
+    of them have finished.
+    """
     spark = lake.spark
-    if snapshot is not None:
-        language_lines = read_csv_delivery(spark, f"{bronze_root}/language",
-                                           schemas.LANGUAGE_CSV, batch=snapshot)
-        loads.load_language_snapshot(lake, language_lines, snapshot, environment, ingestion_ts)
-    lake.overwrite(silver.silver_genres(raw.genres()), "genres")
-    lake.overwrite(silver.silver_countries(raw.countries()), "countries")
     in_batch = F.col("file_date") == file_date
-    loads.load_company_batches(lake, raw.productions_companies().where(in_batch))
-    for table in schemas.LINK_TABLES:
-        loads.load_link_batches(lake, table, raw.links(table).where(in_batch))
-    movie_lines = read_csv_delivery(spark, f"{bronze_root}/movie", schemas.MOVIE_CSV,
-                                    batch=file_date)
-    loads.load_movie_batches(lake, movie_lines, environment, ingestion_ts)
+    steps = [
+        lambda: lake.overwrite(silver.silver_genres(raw.genres()), "genres"),
+        lambda: lake.overwrite(silver.silver_countries(raw.countries()), "countries"),
+        lambda: loads.load_company_batches(lake, raw.productions_companies().where(in_batch)),
+        lambda: loads.load_movie_batches(
+            lake, read_csv_delivery(spark, f"{bronze_root}/movie", schemas.MOVIE_CSV,
+                                    batch=file_date), environment, ingestion_ts),
+        *[(lambda t=table: loads.load_link_batches(lake, t, raw.links(t).where(in_batch)))
+          for table in schemas.LINK_TABLES],
+    ]
+    if snapshot is not None:
+        steps.append(lambda: loads.load_language_snapshot(
+            lake, read_csv_delivery(spark, f"{bronze_root}/language", schemas.LANGUAGE_CSV,
+                                    batch=snapshot), snapshot, environment, ingestion_ts))
+    _run_concurrently(steps, parallel_loads)
 
     movies = lake.read("movies").where(in_batch)
     mgl = gold.movie_genre_language_rows(

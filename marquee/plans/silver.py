@@ -27,20 +27,21 @@ def parse_movie_lines(raw: DataFrame) -> DataFrame:
     Columns: file_date, raw_movie_id (the delivered text), movie_id and the nine
     kept values under their silver names.
     """
-    return raw.select(
+    typed = raw.select(
         F.col("file_date"),
         F.col("movieId").alias("raw_movie_id"),
-        parse_int("movieId").alias("movie_id"),
+        parse_int("movieId").alias("movieId"),
         F.col("title"),
         parse_double("budget").alias("budget"),
         F.col("popularity"),
-        parse_int("yearReleaseDate").alias("year_release_date"),
-        parse_date("releaseDate").alias("release_date"),
+        parse_int("yearReleaseDate").alias("yearReleaseDate"),
+        parse_date("releaseDate").alias("releaseDate"),
         parse_double("revenue").alias("revenue"),
-        parse_int("durationTime").alias("duration_time"),
-        parse_double("voteAverage").alias("vote_average"),
-        parse_int("voteCount").alias("vote_count"),
+        parse_int("durationTime").alias("durationTime"),
+        parse_double("voteAverage").alias("voteAverage"),
+        parse_int("voteCount").alias("voteCount"),
     )
+    return typed.withColumnsRenamed(schemas.MOVIE_RENAMES)
 
 
 def movie_key_groups(lines: DataFrame) -> DataFrame:
@@ -113,9 +114,10 @@ def language_snapshots(language_raw: DataFrame) -> DataFrame:
     Unparseable ids are dropped, identical lines count once and an id whose lines
     name it differently (null counting as a name) is dropped.
     """
-    name = F.struct(F.col("languageName").alias("n"))
+    name = F.struct(F.col("language_name").alias("n"))
     return (language_raw
-            .select("file_date", parse_int("languageId").alias("language_id"), "languageName")
+            .select("file_date", parse_int("languageId").alias("languageId"), "languageName")
+            .withColumnsRenamed(schemas.LANGUAGE_RENAMES)
             .where(F.col("language_id").isNotNull())
             .groupBy("file_date", "language_id")
             .agg(F.min(name).alias("lo"), F.max(name).alias("hi"))

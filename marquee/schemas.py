@@ -39,9 +39,11 @@ LINK_TABLES = {
     "movies_companies": "company_id",
 }
 
-# Typed movie fields kept by the silver load, in table order, with the raw field each comes from.
+# Typed movie fields kept by the silver load besides the id, in table order.
 MOVIE_VALUE_COLUMNS = ["title", "budget", "popularity", "year_release_date", "release_date",
                        "revenue", "duration_time", "vote_average", "vote_count"]
+# Delivered field names and their silver names.
+LANGUAGE_RENAMES = {"languageId": "language_id", "languageName": "language_name"}
 MOVIE_RENAMES = {
     "movieId": "movie_id",
     "yearReleaseDate": "year_release_date",

@@ -53,3 +53,21 @@ def test_country_reports(spark, catalogue):
         ("ES", 11, 1100.0, Decimal("100.00"), 3150.0, Decimal("315.00"))]
     totals = reports.country_totals(spark, catalogue).collect()
     assert [r.country_name for r in totals] == ["US", "ES", None]
+
+
+def test_weekly_batch_run_is_repeatable(spark, catalogue, scratch):
+    from marquee.plans import pipeline
+
+    lake = Lake(spark, f"{scratch}/lake")
+    bronze = f"{scratch}/bronze"
+    first = {r.table_name: r.rows for r in
+             pipeline.weekly_batch_run(spark, catalogue, B, lake=lake).collect()}
+    assert first[gold.MGL_TABLE] == 6
+    assert first[gold.CPC_TABLE] == 5
+    assert first["movies"] == 7
+    from marquee.sources.raw import RawTables
+    raw = RawTables(spark, catalogue)
+    pipeline.land_batch(raw, bronze, B, pipeline.language_snapshot_for(raw, B))
+    pipeline.run_weekly_batch(lake, raw, bronze, B, pipeline.language_snapshot_for(raw, B))
+    again = {r.table_name: r.rows for r in pipeline.batch_audit(lake, B).collect()}
+    assert again == first
