@@ -4,12 +4,16 @@ Deliveries land as CSV files under ``<landing>/file_date=<yyyy-MM-dd>/``. A file
 stream reads them with the declared schema; ``foreachBatch`` applies each
 micro-batch with the same parse, validate and upsert as the batch loads.
 
+Each micro-batch names the deliveries (batch dates) whose files it saw; the sink
+then reloads those deliveries in full from their landing folders. Validation
+therefore always sees a whole delivery, however its files were split across
+micro-batches, and a delivery whose files are still landing is loaded again,
+complete, when its last file arrives.
+
 Recovery rests on two properties. The stream's checkpoint records which files
 each micro-batch consumed, so after a stop or a crash the stream resumes with
-the first unprocessed delivery. And every write is an idempotent keyed upsert, so
-a micro-batch that is replayed after a crash leaves the same rows. A delivery
-must land whole (all of its files) before the stream is triggered; each
-micro-batch then holds whole deliveries.
+the first unprocessed file. And every write is an idempotent keyed upsert, so a
+micro-batch that is replayed after a crash leaves the same rows.
 
 Sinks that derive other tables (batch counts, gold rows, the current catalogue)
 recompute their touched keys from idempotent state, never by adding increments.
@@ -29,7 +33,7 @@ from marquee.operators.tables import Lake
 from marquee.plans import gold, loads, silver
 from marquee.plans.model import REFERENCE_LANGUAGE_SNAPSHOT
 from marquee.session import new_work_folder
-from marquee.sources.deliveries import CSV_READ_OPTIONS, land_csv_deliveries
+from marquee.sources.deliveries import CSV_READ_OPTIONS, land_csv_deliveries, read_csv_delivery
 from marquee.sources.raw import RawTables
 
 CURRENT_TABLE = "movie_current"
@@ -39,7 +43,7 @@ CURRENT_BUCKETS = 16
 
 
 def movie_delivery_stream(spark: SparkSession, landing: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = 256) -> DataFrame:
     """Streaming frame of delivered movie lines: the 14 text fields and ``file_date``."""
     reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(schemas.MOVIE_RAW)
     if max_files_per_trigger:
@@ -68,27 +72,36 @@ def _batches(df: DataFrame) -> list[str]:
 
 
 class SilverMovieSink:
-    """Upserts each micro-batch of deliveries into silver ``movies``."""
+    """Upserts the deliveries each micro-batch touched into silver ``movies``.
+
+    With ``landing`` set, touched deliveries are reloaded whole from their
+    landing folders; without it the micro-batch rows are taken as whole
+    deliveries.
+    """
 
-    def __init__(self, lake: Lake, environment: str = "",
+    def __init__(self, lake: Lake, environment: str = "", landing: str | None = None,
                  clock: Callable[[], _dt.datetime] | None = None):
         self.lake = lake
         self.environment = environment
+        self.landing = landing
         self.clock = clock
 
+    def deliveries(self, batch: DataFrame, batches: list[str]) -> DataFrame:
+        if self.landing is None:
+            return batch
+        files = read_csv_delivery(self.lake.spark, self.landing, schemas.MOVIE_CSV)
+        return files.where(F.col("file_date").isin(batches))
+
     def load(self, batch: DataFrame) -> list[str]:
         delivered = _batches(batch)
         if delivered:
             ts = self.clock() if self.clock else None
-            loads.load_movie_batches(self.lake, batch, self.environment, ts)
+            loads.load_movie_batches(self.lake, self.deliveries(batch, delivered),
+                                     self.environment, ts)
         return delivered
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            self.after_load(self.load(batch))
-        finally:
-            batch.unpersist()
+        self.after_load(self.load(batch))
 
     def after_load(self, batches: list[str]) -> None:
         """Hook for sinks that derive more tables from the touched batches."""
@@ -109,8 +122,9 @@ class BatchCountSink(SilverMovieSink):
 class GoldGenreLanguageSink(SilverMovieSink):
     """Also builds the movie-language-genre gold rows of every delivered batch."""
 
-    def __init__(self, lake: Lake, raw: RawTables, environment: str = ""):
-        super().__init__(lake, environment)
+    def __init__(self, lake: Lake, raw: RawTables, environment: str = "",
+                 landing: str | None = None):
+        super().__init__(lake, environment, landing)
         self.raw = raw
         self.languages = lake.read("languages").select("language_id", "language_name")
         self.genres = silver.silver_genres(raw.genres())
@@ -131,7 +145,9 @@ class CurrentVersionSink(SilverMovieSink):
     The table keeps, per movie, the set of batches that delivered it; merging a
     micro-batch is a set union, so replaying one changes nothing, and the first
     batch and delivery count follow from the set. The set is bounded by the
-    number of batches, not by the data.
+    number of batches, not by the data. A reload that withdraws a movie from a
+    batch it was already merged from is not undone here; deliveries are
+    expected to land whole before the stream is triggered.
     """
 
     def after_load(self, batches: list[str]) -> None:
@@ -175,7 +191,7 @@ def _stream_job(spark: SparkSession, tables_dir: str, sink_factory, lake: Lake |
         landing = f"{work}/landing/movie"
         land_csv_deliveries(RawTables(spark, tables_dir).movie_raw(), landing)
     run_stream(movie_delivery_stream(spark, landing),
-               checkpoint or f"{work}/checkpoint", sink_factory(lake))
+               checkpoint or f"{work}/checkpoint", sink_factory(lake, landing))
     return lake
 
 
@@ -185,14 +201,16 @@ def stream_ingest_movies(spark: SparkSession, tables_dir: str, lake: Lake | None
 
     Without ``landing`` every delivery of ``movie_raw`` is first landed as CSV.
     """
-    lake = _stream_job(spark, tables_dir, SilverMovieSink, lake, landing, checkpoint)
+    lake = _stream_job(spark, tables_dir, lambda lk, ld: SilverMovieSink(lk, landing=ld), lake,
+                       landing, checkpoint)
     return lake.read("movies")
 
 
 def stream_batch_row_counts(spark: SparkSession, tables_dir: str, lake: Lake | None = None,
                             landing: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Stream deliveries into silver movies, keeping rows per batch current."""
-    lake = _stream_job(spark, tables_dir, BatchCountSink, lake, landing, checkpoint)
+    lake = _stream_job(spark, tables_dir, lambda lk, ld: BatchCountSink(lk, landing=ld), lake,
+                       landing, checkpoint)
     return lake.read(COUNTS_TABLE).select("file_date", "row_count")
 
 
@@ -204,7 +222,8 @@ def stream_gold_movie_genre_language(spark: SparkSession, tables_dir: str,
     raw = RawTables(spark, tables_dir)
     if not lake.exists("languages"):
         loads.load_language_snapshot(lake, raw.language_raw(), REFERENCE_LANGUAGE_SNAPSHOT)
-    lake = _stream_job(spark, tables_dir, lambda lk: GoldGenreLanguageSink(lk, raw), lake,
+    lake = _stream_job(spark, tables_dir,
+                       lambda lk, ld: GoldGenreLanguageSink(lk, raw, landing=ld), lake,
                        landing, checkpoint)
     return lake.read(gold.MGL_TABLE)
 
@@ -213,6 +232,7 @@ def stream_movie_current_version(spark: SparkSession, tables_dir: str, lake: Lak
                                  landing: str | None = None,
                                  checkpoint: str | None = None) -> DataFrame:
     """Stream deliveries into silver movies and keep the current catalogue."""
-    lake = _stream_job(spark, tables_dir, CurrentVersionSink, lake, landing, checkpoint)
+    lake = _stream_job(spark, tables_dir, lambda lk, ld: CurrentVersionSink(lk, landing=ld),
+                       lake, landing, checkpoint)
     columns = [c for c in lake.read(CURRENT_TABLE).columns if c not in ("delivered", "bucket")]
     return lake.read(CURRENT_TABLE).select(columns)

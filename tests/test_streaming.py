@@ -58,3 +58,17 @@ def test_replayed_micro_batch_changes_nothing(spark, data_root, scratch):
     sink(raw, 0)
     twice = _rows(lake.read(streaming.CURRENT_TABLE), VALUE_COLUMNS + ["deliveries"])
     assert not diff(once, twice)
+
+
+def test_split_deliveries_load_whole(spark, data_root, scratch):
+    """Triggers that cut deliveries apart still validate and load each delivery whole."""
+    folder = f"{data_root}/sf0.001"
+    raw = RawTables(spark, folder).movie_raw()
+    landing = f"{scratch}/landing"
+    land_csv_deliveries(raw, landing, files_per_batch=3)
+    lake = Lake(spark, f"{scratch}/lake")
+    sink = streaming.SilverMovieSink(lake, landing=landing)
+    streaming.run_stream(streaming.movie_delivery_stream(spark, landing, max_files_per_trigger=7),
+                         f"{scratch}/checkpoint", sink)
+    batch = Catalogue(spark, folder)
+    assert not diff(_rows(lake.read("movies"), VALUE_COLUMNS), _rows(batch.movies, VALUE_COLUMNS))
