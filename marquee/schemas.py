@@ -1,6 +1,6 @@
 """Declared schemas of the bronze deliveries and the silver and gold tables."""
 
-from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampType)
 
 
@@ -85,4 +85,3 @@ GOLD_RESULTS_MOVIE = _schema(
     ("year_release_date", IntegerType()), ("country_name", StringType()),
     ("company_name", StringType()), ("budget", DoubleType()), ("revenue", DoubleType()))
 
-BOOLEAN = BooleanType()
