@@ -2,7 +2,7 @@
 
 Parquet has no MERGE or DELETE, so changes are partition rewrites:
 
-* keyed upsert - the source is staged once, its keys are validated in one
+* keyed upsert - the source is staged once as Parquet, its keys are validated in one
   aggregation that also finds the partitions it touches, then only those target
   partitions are read, anti-joined with the source on the key, unioned with it
   and written back with dynamic partition overwrite. Every caller's key includes
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.session import checkpoint_root, new_work_folder
+from marquee.session import new_work_folder
 
 _VALUE = re.compile(r"^[0-9A-Za-z_\-:. ]+$")
 
@@ -100,6 +100,23 @@ class Lake:
                                  f"{sorted(want.items())}")
         return df.select(target.fieldNames())
 
+    # -- staging
+    def _stage(self, df: DataFrame) -> tuple[DataFrame, str]:
+        """Write ``df`` once as compressed Parquet under ``_staging`` and read it back.
+
+        Validation and the table write then read the same rows, lineage is cut,
+        and a lost executor re-reads staged files instead of recomputing inputs.
+        """
+        folder = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        df.write.option("compression", self.compression).parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder), folder
+
+    def _unstage(self, folder: str) -> None:
+        """Remove a staging folder this lake created in the same run."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     # -- writes
     def overwrite(self, df: DataFrame, table: str) -> DataFrame:
         """Full load: create the table or replace all of its rows."""
@@ -127,22 +144,24 @@ class Lake:
             raise ValueError("the merge key must include the partition column")
         if self.exists(table):
             df = self._check_schema(table, df)
-        checkpoint_root(self.spark)
-        staged = df.checkpoint(eager=True)
-        counts = _touched_partitions(staged, keys, partition_col)
+        staged, folder = self._stage(df)
+        try:
+            counts = _touched_partitions(staged, keys, partition_col)
+        except ValueError:
+            self._unstage(folder)
+            raise
         if not self.exists(table):
-            self._create(table, staged.schema, partition_col)
+            self._create(table, df.schema, partition_col)
             if counts:
                 _spread(staged, partition_col, counts, self.rows_per_file).write.insertInto(
                     self.name(table))
-            return self.read(table)
-        if not counts:
-            return self.read(table)
-        current = self.read(table).where(F.col(partition_col).isin(list(counts)))
-        merged = (current.join(staged, keys, "left_anti").unionByName(staged)
-                  .select(self.columns(table)))
-        _spread(merged, partition_col, counts, self.rows_per_file).write.insertInto(
-            self.name(table), overwrite=True)
+        elif counts:
+            current = self.read(table).where(F.col(partition_col).isin(list(counts)))
+            merged = (current.join(staged, keys, "left_anti").unionByName(staged)
+                      .select(self.columns(table)))
+            _spread(merged, partition_col, counts, self.rows_per_file).write.insertInto(
+                self.name(table), overwrite=True)
+        self._unstage(folder)
         return self.read(table)
 
     def reload_partitions(self, df: DataFrame, table: str, keys: list[str] | None, partition_col: str,
@@ -154,14 +173,17 @@ class Lake:
         """
         if self.exists(table):
             df = self._check_schema(table, df)
-        checkpoint_root(self.spark)
-        staged = df.checkpoint(eager=True)
-        counts = _touched_partitions(staged, keys, partition_col)
-        stray = sorted(set(counts) - set(values))
-        if stray:
-            raise ValueError(f"rows for partitions {stray} outside the reload {values}")
+        staged, folder = self._stage(df)
+        try:
+            counts = _touched_partitions(staged, keys, partition_col)
+            stray = sorted(set(counts) - set(values))
+            if stray:
+                raise ValueError(f"rows for partitions {stray} outside the reload {values}")
+        except ValueError:
+            self._unstage(folder)
+            raise
         if not self.exists(table):
-            self._create(table, staged.schema, partition_col)
+            self._create(table, df.schema, partition_col)
         emptied = set(values) - set(counts)
         if emptied:
             present = {p.split("=", 1)[1] for p in self.partitions(table)}
@@ -170,6 +192,7 @@ class Lake:
         if counts:
             _spread(staged.select(self.columns(table)), partition_col, counts,
                     self.rows_per_file).write.insertInto(self.name(table), overwrite=True)
+        self._unstage(folder)
         return self.read(table)
 
     def replace_partitions(self, df: DataFrame, table: str, partition_col: str,
@@ -202,12 +225,12 @@ class Lake:
 
         The rows are staged first, so the rewrite never reads files it replaces.
         """
-        checkpoint_root(self.spark)
-        rows = self.read(table).checkpoint(eager=True)
+        rows, folder = self._stage(self.read(table))
         counts = _touched_partitions(rows, None, partition_col)
         if counts:
             _spread(rows.select(self.columns(table)), partition_col, counts,
                     self.rows_per_file).write.insertInto(self.name(table), overwrite=True)
+        self._unstage(folder)
         return self.read(table)
 
 
