@@ -58,13 +58,30 @@ def quarantined_movie_lines(raw: DataFrame) -> DataFrame:
     return bad.unionByName(conflict).select(*schemas.MOVIE_CSV_FIELDS, "reason", "file_date")
 
 
+COUNTS_TABLE = "movie_batch_counts"
+
+
+def record_batch_counts(lake: Lake, batches: list[str]) -> DataFrame:
+    """Audit after a load: recount silver movie rows of ``batches`` into ``movie_batch_counts``.
+
+    Only the loaded batches' partitions are read, so the audit costs what the
+    load did; batches left with no rows drop out of the audit.
+    """
+    counts = (lake.read("movies").where(F.col("file_date").isin(batches))
+              .groupBy("file_date").agg(F.count(F.lit(1)).alias("row_count"))
+              .select("row_count", "file_date"))
+    lake.reload_partitions(counts, COUNTS_TABLE, ["file_date"], "file_date", batches)
+    return lake.read(COUNTS_TABLE).select("file_date", "row_count")
+
+
 def load_movie_batches(lake: Lake, raw: DataFrame, environment: str = "",
                        ingestion_ts: _dt.datetime | None = None) -> DataFrame:
     """Parse, validate and upsert every batch present in ``raw`` into ``movies``.
 
     Batches never interact (the key includes the batch), so any number of them
     load in one distributed pass. Rejected lines replace their batches'
-    partitions of ``quarantine_movies``.
+    partitions of ``quarantine_movies``, and ``movie_batch_counts`` is brought up
+    to date for the loaded batches.
     """
     ts = ingestion_ts or _now()
     rows = silver.silver_movies(raw, ts, environment)
@@ -72,6 +89,7 @@ def load_movie_batches(lake: Lake, raw: DataFrame, environment: str = "",
     batches = [r[0] for r in raw.select("file_date").distinct().collect()]
     rejected = quarantined_movie_lines(raw)
     lake.replace_partitions(rejected, "quarantine_movies", "file_date", batches)
+    record_batch_counts(lake, batches)
     return lake.read("movies")
 
 
@@ -95,7 +113,7 @@ def ingest_movies_all_batches(spark: SparkSession, tables_dir: str, environment:
 
 
 def movie_row_counts(lake: Lake) -> DataFrame:
-    """Audit after a load: silver movie rows per batch."""
+    """Silver movie rows per batch, counted over the whole table."""
     return batch_row_counts_frame(lake.read("movies"))
 
 
@@ -105,6 +123,7 @@ def movie_batch_delete(spark: SparkSession, tables_dir: str, file_date: str = "2
     lake = _lake(spark, lake)
     ingest_movies_all_batches(spark, tables_dir, lake=lake)
     lake.delete_partition("movies", "file_date", file_date)
+    lake.delete_partition(COUNTS_TABLE, "file_date", file_date)
     return lake.read("movies")
 
 

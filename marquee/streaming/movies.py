@@ -15,8 +15,9 @@ each micro-batch consumed, so after a stop or a crash the stream resumes with
 the first unprocessed file. And every write is an idempotent keyed upsert, so a
 micro-batch that is replayed after a crash leaves the same rows.
 
-Sinks that derive other tables (batch counts, gold rows, the current catalogue)
-recompute their touched keys from idempotent state, never by adding increments.
+Every load also recounts the touched batches into ``movie_batch_counts``. Sinks
+that derive other tables (gold rows, the current catalogue) recompute their
+touched keys from idempotent state, never by adding increments.
 """
 
 from __future__ import annotations
@@ -37,7 +38,6 @@ from marquee.sources.deliveries import CSV_READ_OPTIONS, land_csv_deliveries, re
 from marquee.sources.raw import RawTables
 
 CURRENT_TABLE = "movie_current"
-COUNTS_TABLE = "movie_batch_counts"
 # Buckets of the current-version table; an upsert rewrites only the buckets it touches.
 CURRENT_BUCKETS = 16
 
@@ -107,18 +107,6 @@ class SilverMovieSink:
         """Hook for sinks that derive more tables from the touched batches."""
 
 
-class BatchCountSink(SilverMovieSink):
-    """Also keeps ``movie_batch_counts`` (rows per batch) current."""
-
-    def after_load(self, batches: list[str]) -> None:
-        if not batches:
-            return
-        counts = (self.lake.read("movies").where(F.col("file_date").isin(batches))
-                  .groupBy("file_date").agg(F.count(F.lit(1)).alias("row_count"))
-                  .select("row_count", "file_date"))
-        self.lake.reload_partitions(counts, COUNTS_TABLE, ["file_date"], "file_date", batches)
-
-
 class GoldGenreLanguageSink(SilverMovieSink):
     """Also builds the movie-language-genre gold rows of every delivered batch."""
 
@@ -209,9 +197,9 @@ def stream_ingest_movies(spark: SparkSession, tables_dir: str, lake: Lake | None
 def stream_batch_row_counts(spark: SparkSession, tables_dir: str, lake: Lake | None = None,
                             landing: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Stream deliveries into silver movies, keeping rows per batch current."""
-    lake = _stream_job(spark, tables_dir, lambda lk, ld: BatchCountSink(lk, landing=ld), lake,
+    lake = _stream_job(spark, tables_dir, lambda lk, ld: SilverMovieSink(lk, landing=ld), lake,
                        landing, checkpoint)
-    return lake.read(COUNTS_TABLE).select("file_date", "row_count")
+    return lake.read(loads.COUNTS_TABLE).select("file_date", "row_count")
 
 
 def stream_gold_movie_genre_language(spark: SparkSession, tables_dir: str,

@@ -71,3 +71,15 @@ def test_weekly_batch_run_is_repeatable(spark, catalogue, scratch):
     pipeline.run_weekly_batch(lake, raw, bronze, B, pipeline.language_snapshot_for(raw, B))
     again = {r.table_name: r.rows for r in pipeline.batch_audit(lake, B).collect()}
     assert again == first
+
+
+def test_movie_loads_keep_batch_counts(spark, catalogue, scratch):
+    from marquee.plans import loads
+
+    lake = Lake(spark, scratch)
+    loads.ingest_movies_all_batches(spark, catalogue, lake=lake)
+    counts = {r.file_date: r.row_count for r in lake.read(loads.COUNTS_TABLE).collect()}
+    assert counts == {"2024-12-16": 1, B: 7}
+    loads.movie_batch_delete(spark, catalogue, file_date=B, lake=lake)
+    counts = {r.file_date: r.row_count for r in lake.read(loads.COUNTS_TABLE).collect()}
+    assert counts == {"2024-12-16": 1}
