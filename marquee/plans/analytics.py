@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.parse import parse_double
 from marquee.operators.graph import connected_components
+from marquee.operators.joins import broadcast_if_small
 from marquee.operators.ranking import percent_rank_within
 from marquee.operators.sampling import bernoulli_sample
 from marquee.operators.sketches import approx_distinct_by
@@ -33,7 +34,7 @@ def country_distinct_movie_totals(spark: SparkSession, tables_dir: str) -> DataF
                         F.sum("budget").alias("total_budget"),
                         F.sum("revenue").alias("total_revenue"),
                         F.avg("revenue").alias("avg_revenue")))
-    return (per_country.join(cat.countries, "country_id")
+    return (per_country.join(broadcast_if_small(cat.countries), "country_id")
             .select("country_id", "country_name", "movies", "total_budget", "total_revenue",
                     "avg_revenue"))
 
