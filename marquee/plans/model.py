@@ -19,8 +19,8 @@ from marquee.operators.joins import broadcast_if_small
 from marquee.plans import silver
 from marquee.sources.raw import RawTables
 
-# The language snapshot the gold tables and reports use.
-REFERENCE_LANGUAGE_SNAPSHOT = "2024-12-16"
+# The language snapshot the gold tables and reports join to.
+GOLD_LANGUAGE_SNAPSHOT = "2024-12-16"
 
 SILVER_COLUMNS = schemas.SILVER_MOVIES.fieldNames()
 
@@ -92,7 +92,7 @@ class Catalogue:
     @cached_property
     def languages(self) -> DataFrame:
         snap = silver.language_snapshots(
-            self.raw.language_raw().where(F.col("file_date") == REFERENCE_LANGUAGE_SNAPSHOT))
+            self.raw.language_raw().where(F.col("file_date") == GOLD_LANGUAGE_SNAPSHOT))
         return snap.select("language_id", "language_name")
 
     @cached_property

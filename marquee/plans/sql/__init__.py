@@ -1,4 +1,4 @@
-"""Reference SQL for the deterministic queries, written for DuckDB.
+"""Expected results of the deterministic queries, stated as DuckDB SQL.
 
 Each ``<query>.sql`` states what one query returns over the delivered tables
 (registered as views under their names). It continues a shared prelude of
@@ -17,7 +17,7 @@ def _read(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the queries with reference SQL."""
+    """Names of the queries with expected SQL."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql") and p.name != "prelude.sql")
 
@@ -27,6 +27,6 @@ def prelude() -> str:
     return _read("prelude.sql").rstrip() + "\n"
 
 
-def reference_sql(query: str) -> str:
+def expected_sql(query: str) -> str:
     """Complete DuckDB SQL for ``query``: the prelude followed by the query's body."""
     return prelude() + _read(f"{query}.sql")

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee import schemas
 from marquee.operators.tables import Lake
 from marquee.plans import gold, loads, silver
-from marquee.plans.model import REFERENCE_LANGUAGE_SNAPSHOT
+from marquee.plans.model import GOLD_LANGUAGE_SNAPSHOT
 from marquee.session import new_work_folder
 from marquee.sources.deliveries import CSV_READ_OPTIONS, land_csv_deliveries, read_csv_delivery
 from marquee.sources.raw import RawTables
@@ -209,7 +209,7 @@ def stream_gold_movie_genre_language(spark: SparkSession, tables_dir: str,
     lake = lake if lake is not None else Lake.fresh(spark)
     raw = RawTables(spark, tables_dir)
     if not lake.exists("languages"):
-        loads.load_language_snapshot(lake, raw.language_raw(), REFERENCE_LANGUAGE_SNAPSHOT)
+        loads.load_language_snapshot(lake, raw.language_raw(), GOLD_LANGUAGE_SNAPSHOT)
     lake = _stream_job(spark, tables_dir,
                        lambda lk, ld: GoldGenreLanguageSink(lk, raw, landing=ld), lake,
                        landing, checkpoint)

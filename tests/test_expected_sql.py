@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marquee.plans.sql import available, reference_sql
+from marquee.plans.sql import available, expected_sql
 from tests.comparison import diff, duckdb_rows
 from tests.registry import query_function
 
@@ -13,11 +13,11 @@ FAN_OUT = {"gold_results_movie", "refresh_results_movie"}
 
 
 @pytest.mark.parametrize("name", available())
-def test_matches_reference_sql(spark, data_root, name):
+def test_matches_expected_sql(spark, data_root, name):
     folder = f"{data_root}/sf0.001" if name in FAN_OUT else f"{data_root}/odd"
     result = query_function(name)(spark, folder)
     rows = [tuple(r) for r in result.collect()]
-    cols, expected = duckdb_rows(folder, reference_sql(name))
+    cols, expected = duckdb_rows(folder, expected_sql(name))
     assert result.columns == cols
     problem = diff(rows, expected)
     assert not problem, problem
