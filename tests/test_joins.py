@@ -1,0 +1,19 @@
+"""Broadcast hints are given only to sides proven small."""
+
+from __future__ import annotations
+
+from marquee.operators.joins import broadcast_if_small
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().analyzed().toString()
+
+
+def test_small_side_is_hinted_and_large_side_is_not(spark):
+    small = spark.range(5)
+    large = spark.range(50)
+    assert "broadcast" in _plan(broadcast_if_small(small, max_rows=10)).lower()
+    assert "broadcast" not in _plan(broadcast_if_small(large, max_rows=10)).lower()
+    fact = spark.range(100).withColumnRenamed("id", "k")
+    joined = fact.join(broadcast_if_small(small.withColumnRenamed("id", "k"), max_rows=10), "k")
+    assert joined.count() == 5
