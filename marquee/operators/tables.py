@@ -84,12 +84,28 @@ class Lake:
     def partitions(self, table: str) -> list[str]:
         return [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()]
 
+    def _has_files(self, folder: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(path) and len(fs.listStatus(path)) > 0
+
     def _create(self, table: str, schema: StructType, partition_col: str | None) -> None:
+        """Register the table; a folder written by an earlier session is attached as it is."""
+        existed = self._has_files(self.path(table))
         parts = f"PARTITIONED BY (`{partition_col}`)" if partition_col else ""
         self.spark.sql(
-            f"CREATE TABLE {self.name(table)} ({_ddl(schema)}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic', compression '{self.compression}') "
             f"{parts} LOCATION '{self.path(table)}'")
+        if partition_col and existed:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+
+    def register(self, table: str, schema: StructType, partition_col: str | None = None) -> DataFrame:
+        """Attach a table folder written earlier (for example by another session) and read it."""
+        if not self.exists(table):
+            self._create(table, schema, partition_col)
+        return self.read(table)
 
     def _check_schema(self, table: str, df: DataFrame) -> DataFrame:
         target = self.read(table).schema
@@ -128,7 +144,7 @@ class Lake:
 
     def create_as_select(self, df: DataFrame, table: str) -> DataFrame:
         """Store ``df`` as a new unpartitioned table; fail if the table exists."""
-        if self.exists(table):
+        if self.exists(table) or self._has_files(self.path(table)):
             raise FileExistsError(f"table {self.database}.{table} already exists")
         self._create(table, df.schema, None)
         df.write.insertInto(self.name(table))
@@ -142,6 +158,8 @@ class Lake:
         """
         if partition_col not in keys:
             raise ValueError("the merge key must include the partition column")
+        if not self.exists(table) and self._has_files(self.path(table)):
+            self._create(table, df.schema, partition_col)
         if self.exists(table):
             df = self._check_schema(table, df)
         staged, folder = self._stage(df)
@@ -171,6 +189,8 @@ class Lake:
         Rows missing from ``df`` disappear from those partitions; a value with no
         rows in ``df`` leaves its partition empty. Other partitions are untouched.
         """
+        if not self.exists(table) and self._has_files(self.path(table)):
+            self._create(table, df.schema, partition_col)
         if self.exists(table):
             df = self._check_schema(table, df)
         staged, folder = self._stage(df)

@@ -150,3 +150,16 @@ def test_large_partitions_are_split_across_files(spark, scratch):
     assert len(rows(lake, "big")) == 56
     assert len([f for f in files(lake, C, "big") if f.endswith(".parquet")]) >= 2
     assert len([f for f in files(lake, A, "big") if f.endswith(".parquet")]) == 1
+
+
+def test_a_new_catalog_attaches_existing_tables(spark, lake):
+    """A lake opened on the same folder (as in a new session) sees and merges earlier rows."""
+    later = Lake(spark, lake.root)
+    later.upsert(spark.createDataFrame([(3, "ins", B)], SCHEMA), "t", KEY, "file_date")
+    assert rows(later) == sorted([(1, "old", A), (1, "old", B), (2, "keep", B), (3, "ins", B)],
+                                 key=repr)
+    reader = Lake(spark, lake.root)
+    assert reader.register("t", later.read("t").schema, "file_date").count() == 4
+    lake.create_as_select(spark.createDataFrame([(7, "x", A)], SCHEMA), "once")
+    with pytest.raises(FileExistsError):
+        Lake(spark, lake.root).create_as_select(spark.createDataFrame([(6, "w", A)], SCHEMA), "once")
