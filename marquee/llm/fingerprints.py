@@ -89,8 +89,10 @@ def fingerprint_text(text: str | None) -> str:
     digits = np.empty(BINS, dtype=np.int64)
     digits[filled] = (_mixed(shingles[first]) & np.uint64((1 << STORED_BITS) - 1)).astype(np.int64)
     if len(filled) < BINS:
-        empty = np.setdiff1d(np.arange(BINS), filled, assume_unique=True)
-        digits[empty] = digits[filled[_BORROWS[np.ix_(empty, filled)].argmin(axis=1)]]
+        vacant = np.ones(BINS, dtype=bool)
+        vacant[filled] = False
+        empty = np.flatnonzero(vacant)
+        digits[empty] = digits[filled[_BORROWS.take(empty, axis=0).take(filled, axis=1).argmin(axis=1)]]
     return _DIGITS[digits].tobytes().decode("ascii")
 
 

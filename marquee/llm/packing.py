@@ -11,7 +11,9 @@ by level, so the number of groups costs no space.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,36 +25,48 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marquee.llm.staging import staged
+from marquee.llm.word_memory import WordMemory
 
 CAPACITY = 4096
 GROUP_PIECES = 20_000
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 400_000
 _PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
+# Bytes as the vocabulary spells them: printable ones as themselves, the others as letters from U+0100 on.
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+SPELLING = {b: b for b in _SHOWN} | {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _SHOWN)}
+# Words in Western letters with closing marks: lower-casing and splitting them takes no library.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|%*&$#]*)")
+
+
 class WordIds:
-    """Token ids of texts as bytes, remembering the ids of the words met last.
+    """Token ids of texts, as bytes.
 
     The vocabulary drops white space, so a text's ids are those of its words
-    one after another; every word is encoded by the vocabulary's own library.
+    one after another.
     """
 
     def __init__(self, vocabulary: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.encode = Tokenizer.from_str(vocabulary).encode_batch
-        self.known: dict[str, bytes] = {"": b""}
-
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            new = list(set(words).difference(self.known))
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known = {"": b""}
-                new = list(set(words) - {""})
-            if new:
-                encoded = self.encode(new, add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, encoded))
-            yield b"".join(map(self.known.__getitem__, words))
+        tokenizer = Tokenizer.from_str(vocabulary)
+        self.encode, self.merge = tokenizer.encode, tokenizer.model.tokenize
+        self.words = WordMemory(self._word_ids, REMEMBERED_WORDS)
+
+    def _word_ids(self, word: str) -> bytes:
+        plain = _PLAIN.fullmatch(word)
+        if plain:
+            letters, marks = plain[1].lower(), plain[2]
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(SPELLING)
+            ids = [t.id for t in self.merge(letters)]
+            if marks:
+                ids += [t.id for t in self.merge(marks)]
+        else:
+            ids = self.encode(word, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    def text_ids(self, text: str) -> bytes:
+        return b"".join(self.words.all(text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)
@@ -74,12 +88,11 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, text_col: str = "text",
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _word_ids(vocabulary)
+        words = _word_ids(vocabulary)
         for batch in batches:
-            texts = [x or "" for x in batch.column(len(kept)).to_pylist()]
             rows, pieces = [], []
-            for row, ids in enumerate(encode(texts)):
-                ids += end
+            for row, text in enumerate(batch.column(len(kept))):
+                ids = words.text_ids(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append(row)

@@ -3,52 +3,70 @@
 A word's count is its number of bytes less the merges that apply to it. Merges
 are found with a heap of adjacent pairs over a linked list of symbols: the
 pair of lowest rank is popped, joined, and its two new neighbours are pushed.
-Each worker remembers the counts of the words it met last.
+Each worker remembers the counts of the words it met lately.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 400_000
-
+from marquee.llm.word_memory import WordMemory
 
-def merges_applied(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
-    """Number of merges that byte-pair encoding applies to ``symbols``, lowest rank and leftmost first."""
-    symbols = list(symbols)
-    size = len(symbols)
-    following = list(range(1, size + 1))
-    preceding = list(range(-1, size - 1))
-    heap = [(ranks[pair], at) + pair for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
-    heapq.heapify(heap)
-    merges = 0
-    while heap:
-        _, at, left, right = heapq.heappop(heap)
-        after = following[at]
-        if symbols[at] != left or after >= size or symbols[after] != right:
-            continue  # one of the two was merged meanwhile
-        merges += 1
-        symbols[at], symbols[after] = left + right, ""
-        beyond = following[at] = following[after]
-        if beyond < size:
-            preceding[beyond] = at
-            pair = (symbols[at], symbols[beyond])
-            if pair in ranks:
-                heapq.heappush(heap, (ranks[pair], at) + pair)
-        before = preceding[at]
-        if before >= 0:
-            pair = (symbols[before], symbols[at])
-            if pair in ranks:
-                heapq.heappush(heap, (ranks[pair], before) + pair)
-    return merges
+REMEMBERED_WORDS = 400_000
+SPACE = "Ġ"  # how a byte-level vocabulary spells a space
+NUMBER_BITS = 24
+
+
+class Merges:
+    """Merge rules of a byte-pair vocabulary, on numbered symbols."""
+
+    def __init__(self, vocabulary: dict[str, int], rules: list[list[str]]):
+        self.number = vocabulary
+        self.ranks = {vocabulary[left] << NUMBER_BITS | vocabulary[right]: rank for rank, (left, right) in enumerate(rules)}
+        self.result = [vocabulary[left + right] for left, right in rules]
+
+    def applied(self, word: str) -> int:
+        """Number of merges that apply to ``word``, lowest rank and leftmost first."""
+        rank_of, result = self.ranks.get, self.result
+        size = len(word)
+        symbols = [self.number[x] for x in word]
+        heap = []
+        for at in range(size - 1):
+            rank = rank_of(symbols[at] << NUMBER_BITS | symbols[at + 1])
+            if rank is not None:
+                heap.append(rank * size + at)
+        heapify(heap)
+        following = list(range(1, size + 1))
+        preceding = list(range(-1, size - 1))
+        merges = 0
+        while heap:
+            rank, at = divmod(heappop(heap), size)
+            after = following[at]
+            if after >= size or rank_of(symbols[at] << NUMBER_BITS | symbols[after]) != rank:
+                continue  # one of the two was merged meanwhile
+            merges += 1
+            joined = symbols[at] = result[rank]
+            beyond = following[at] = following[after]
+            following[after] = size
+            if beyond < size:
+                preceding[beyond] = at
+                rank = rank_of(joined << NUMBER_BITS | symbols[beyond])
+                if rank is not None:
+                    heappush(heap, rank * size + at)
+            before = preceding[at]
+            if before >= 0:
+                rank = rank_of(symbols[before] << NUMBER_BITS | joined)
+                if rank is not None:
+                    heappush(heap, rank * size + before)
+        return merges
 
 
 class TokenCounter:
@@ -57,30 +75,27 @@ class TokenCounter:
     def __init__(self, vocabulary: str):
         definition = json.loads(vocabulary)
         self.split = Tokenizer.from_str(vocabulary).pre_tokenizer.pre_tokenize_str
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(definition["model"]["merges"])}
+        self.merges = Merges(definition["model"]["vocab"], definition["model"]["merges"])
         self.special = [t["content"] for t in definition["added_tokens"]]
-        self.words: dict[str, int] = {}
-        self.chunks: dict[str, float] = {}
+        self.chunks = WordMemory(self._after_space, REMEMBERED_WORDS)
 
     def _word(self, word: str) -> int:
-        count = self.words.get(word)
-        if count is None:
-            if len(self.words) >= REMEMBERED_WORDS:
-                self.words.clear()
-            count = self.words[word] = len(word) - merges_applied(word, self.ranks)
-        return count
+        return len(word) - self.merges.applied(word)
 
     def _plain(self, text: str) -> int:
         return sum(self._word(word) for word, _ in self.split(text))
 
-    def _chunk(self, chunk: str) -> float:
+    def _after_space(self, chunk: str) -> float:
         """Count of a chunk with the single space before it; not a number where more white space adjoins."""
-        if len(self.chunks) >= REMEMBERED_WORDS:
-            self.chunks.clear()
-        alone = chunk and not chunk[0].isspace() and not chunk[-1].isspace()
-        count = self.chunks[chunk] = float(
-            sum(len(w) - merges_applied(w, self.ranks) for w, _ in self.split(" " + chunk))) if alone else float("nan")
-        return count
+        letters, mark = chunk[:-1], chunk[-1:]
+        if chunk.isascii():
+            if chunk.isalpha():
+                return float(self._word(SPACE + chunk))
+            if letters.isalpha() and mark in ".,;:!?":
+                return float(self._word(SPACE + letters) + 1)
+        if not chunk or chunk[0].isspace() or mark.isspace():
+            return float("nan")
+        return float(self._plain(" " + chunk))
 
     def count(self, text: str) -> int:
         """Tokens of the whole text; a special token's string counts as that one token."""
@@ -91,11 +106,7 @@ class TokenCounter:
         first, *rest = text.split(" ")
         if not rest or not first or first[-1].isspace():
             return self._plain(text)
-        known, new = self.chunks.get, self._chunk
-        total = 0.0
-        for chunk in rest:
-            count = known(chunk)
-            total += new(chunk) if count is None else count
+        total = sum(self.chunks.all(rest))
         # Words part at single spaces; runs of white space need the whole text in view.
         return self._plain(text) if total != total else self._plain(first) + int(total)
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import product
 from zlib import crc32
 
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.sampling import bounded_sample
+from marquee.llm.word_memory import WordMemory
 
 # Words of each symbol in English, German, French and Spanish.
 INSULTS = """idiot moron stupid loser scum trash worthless pathetic disgusting clown dumb imbecile
@@ -39,6 +41,7 @@ OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 STEM_LENGTHS = (4, 5, 6)
 NEGATED_WORDS = 3
 SMOOTHING = 0.5
+REMEMBERED_WORDS = 300_000
 _CLAUSE = re.compile(r"[.,;:!?\n|]+")
 _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
 
@@ -88,46 +91,55 @@ _SYMBOLS = {w: s for s, words in ((THREAT, THREATS), (TARGET, TARGETS), (NEGATIO
             for w in words}
 
 
-def _insult(word: str, lexicon: dict[str, float]) -> float:
-    weight = lexicon.get(word, 0.0)
-    for length in STEM_LENGTHS:
-        if len(word) > length:
-            weight = max(weight, lexicon.get(word[:length] + "*", 0.0))
-    return weight
-
-
-def clause_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
-    """Abuse found in the clauses of a whole text, by ``FEATURES``; zeros without any."""
-    sums = [0.0] * len(FEATURES)
-    clauses = _CLAUSE.split((text or "").lower())
-    known: dict[str, float] = {}
-    for clause in clauses:
-        words = _WORD.findall(clause)
-        weights = []
-        for word in words:
-            weight = known.get(word)
-            if weight is None:
-                weight = known[word] = _insult(word, lexicon)
-            weights.append(weight)
-        if not any(weights) and not any(w in _SYMBOLS and _SYMBOLS[w] == THREAT for w in words):
-            continue
-        state, found = 0, []
-        for word, weight in zip(words, weights):
-            symbol = INSULT if weight else _SYMBOLS.get(word, OTHER)
-            if symbol in (INSULT, THREAT):
-                found.append((symbol, weight, state))
-            state = _MOVES[state, symbol]
-        aimed = _MARKS[state][0]  # a target after the insult counts too
-        for symbol, weight, at in found:
-            _, negated, quoted = _MARKS[at]
-            if symbol == THREAT:
-                sums[4] += aimed * (not negated) * (not quoted)
-                continue
-            sums[0] += weight
-            sums[1] += weight * aimed
-            sums[2] += weight * negated
-            sums[3] += weight * quoted
-    return [float(np.log1p(x)) for x in sums[:5]] + [float(min(1.0, 10 * sums[0] / len(clauses)))]
+class ClauseReader:
+    """Measures the abuse in texts against one lexicon."""
+
+    def __init__(self, lexicon: dict[str, float]):
+        self.lexicon = lexicon
+        self.words = WordMemory(self._weight, REMEMBERED_WORDS)
+        self.chunks = WordMemory(self._abusive, REMEMBERED_WORDS)
+
+    def _weight(self, word: str) -> float:
+        weight = self.lexicon.get(word, 0.0)
+        for length in STEM_LENGTHS:
+            if len(word) > length:
+                weight = max(weight, self.lexicon.get(word[:length] + "*", 0.0))
+        return weight
+
+    def _abusive(self, chunk: str) -> bool:
+        return any(self._weight(w) or _SYMBOLS.get(w) == THREAT for w in _WORD.findall(chunk))
+
+    def features(self, text: str | None) -> list[float]:
+        """Abuse found in the clauses of a whole text, by ``FEATURES``; zeros without any."""
+        sums = [0.0] * len(FEATURES)
+        text = (text or "").lower()
+        if not any(self.chunks.all(text.split())):
+            return sums
+        clauses = _CLAUSE.split(text)
+        for clause in clauses:
+            words = _WORD.findall(clause)
+            state, found = 0, []
+            for word, weight in zip(words, self.words.all(words)):
+                symbol = INSULT if weight else _SYMBOLS.get(word, OTHER)
+                if symbol in (INSULT, THREAT):
+                    found.append((symbol, weight, state))
+                state = _MOVES[state, symbol]
+            aimed = _MARKS[state][0]  # a target after the insult counts too
+            for symbol, weight, at in found:
+                _, negated, quoted = _MARKS[at]
+                if symbol == THREAT:
+                    sums[4] += aimed * (not negated) * (not quoted)
+                    continue
+                sums[0] += weight
+                sums[1] += weight * aimed
+                sums[2] += weight * negated
+                sums[3] += weight * quoted
+        return [float(np.log1p(x)) for x in sums[:5]] + [float(min(1.0, 10 * sums[0] / len(clauses)))]
+
+
+@lru_cache(maxsize=2)
+def _reader(lexicon: tuple[tuple[str, float], ...]) -> ClauseReader:
+    return ClauseReader(dict(lexicon))
 
 
 def _learn_lexicon(sample: DataFrame, least_phrases: int, least_ratio: float) -> dict[str, float]:
@@ -187,8 +199,9 @@ def fit_toxicity_model(docs: DataFrame, per_label: int = 4000, least_phrases: in
     lexicon = dict.fromkeys(INSULTS, 1.0) | _learn_lexicon(sample, least_phrases, least_ratio)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reader = ClauseReader(lexicon)
         for batch in batches:
-            yield pd.DataFrame({"x": [clause_features(t, lexicon) for t in batch["text"]], "toxic": batch["toxic"]})
+            yield pd.DataFrame({"x": [reader.features(t) for t in batch["text"]], "toxic": batch["toxic"]})
 
     measured = sample.mapInPandas(measure, "x array<double>, toxic int").toPandas()
     labels = measured["toxic"].to_numpy(dtype=float)
@@ -202,12 +215,13 @@ def fit_toxicity_model(docs: DataFrame, per_label: int = 4000, least_phrases: in
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     """Probability, 0 to 1, that each whole text is toxic; a null text scores as an empty one."""
+    lexicon = tuple(model.lexicon.items())
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         if not len(texts):
             return pd.Series([], dtype="float64")
-        x = np.array([clause_features(t, model.lexicon) for t in texts])
+        x = np.array([_reader(lexicon).features(t) for t in texts])
         return pd.Series(1 / (1 + np.exp(-np.clip(x @ np.array(model.weights) + model.bias, -30, 30))))
 
     return score(text)
