@@ -113,7 +113,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
     labels = (_read(spark, tables_dir, "labels").where(F.col("doc_id").isNotNull() & ~held_out("doc_id"))
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    model = fit_toxicity_model(docs.join(labels, "doc_id"))
+    model = fit_toxicity_model(docs, labels)
     scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), toxicity_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.sampling import bounded_sample
+from marquee.llm.staging import staged
 from marquee.llm.word_memory import WordMemory
 
 # Words of each symbol in English, German, French and Spanish.
@@ -184,18 +185,22 @@ def _logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 0.1, ro
     return weights
 
 
-def fit_toxicity_model(docs: DataFrame, per_label: int = 4000, least_phrases: int = 12,
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 4000, least_phrases: int = 12,
                        least_ratio: float = 20.0) -> ToxicityModel:
-    """Learn from about ``per_label`` documents of each label; ``docs`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+    """Learn from the ``text`` of about ``per_label`` documents of each label.
 
-    Rows with a null text or label teach nothing. Unless both labels occur, the
-    word lists and default weights apply.
+    ``labels`` has one row per ``doc_id`` with ``toxic``, 0 or 1. The sample is
+    drawn from the labels alone, so only its documents are fetched. Null labels
+    and texts teach nothing. Unless both labels occur, the word lists and
+    default weights apply.
     """
-    rows = docs.where(F.col("text").isNotNull()).select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    totals = {r[0]: r[1] for r in rows.where("toxic is not null").groupBy("toxic").count().collect()}
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    totals = {r[0]: r[1] for r in labels.where("toxic is not null").groupBy("toxic").count().collect()}
     if not totals.get(0) or not totals.get(1):
         return ToxicityModel()
-    sample = bounded_sample(rows, "doc_id", "toxic", per_label).select("text", "toxic")
+    drawn = bounded_sample(labels, "doc_id", "toxic", per_label)  # a few thousand ids at any size
+    sample = staged(docs.where(F.col("text").isNotNull()).select("doc_id", "text")
+                    .join(F.broadcast(drawn), "doc_id").select("text", "toxic"), "toxicity-sample")
     lexicon = dict.fromkeys(INSULTS, 1.0) | _learn_lexicon(sample, least_phrases, least_ratio)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
