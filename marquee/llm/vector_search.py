@@ -111,8 +111,8 @@ def top_k_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, shard_
     shards = max(1, -(-vectors.count() // shard_vectors))
     blocks = max(1, -(-queries.count() // query_block))
     sharded = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    asked = (queries.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)))
-             .withColumn("home", F.pmod(F.col("block"), F.lit(shards))))
+    asked = staged(queries.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)))
+                   .withColumn("home", F.pmod(F.col("block"), F.lit(shards))), "search-queries")
 
     def search(key: tuple, own: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -135,7 +135,7 @@ def top_k_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, shard_
         floors = (first.groupBy("query_id").agg(F.min("score").cast("double").alias("floor"), F.count("*").alias("n"))
                   .where(F.col("n") == k).select(F.col("query_id").alias("vec_id"), "floor"))
         every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard")
-        others = asked.join(floors, "vec_id", "left").select("*", every_shard).where("shard <> home")
+        others = staged(asked.join(floors, "vec_id", "left"), "search-queries").select("*", every_shard).where("shard <> home")
         elsewhere = sharded.select("*", every_block).where(F.pmod("block", F.lit(shards)) != F.col("shard"))
         first = first.unionByName(searched(others, elsewhere))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
