@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(memberships: DataFrame, node_col: str, group_col: str,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(memberships: DataFrame, node_col: str, group_col: str) -> DataFrame:
     """Return ``(node, component_id, component_size)`` for every node in ``memberships``.
 
     ``component_id`` is the smallest node id in the component.
@@ -23,7 +22,7 @@ def connected_components(memberships: DataFrame, node_col: str, group_col: str,
     edges = (memberships.where(F.col(node_col).isNotNull() & F.col(group_col).isNotNull())
              .select(group_col, node_col).distinct().checkpoint())
     labels = edges.select(node_col).distinct().withColumn("label", F.col(node_col)).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so this ends
         per_group = (edges.join(labels, node_col).groupBy(group_col)
                      .agg(F.min("label").alias("group_label")))
         offered = (edges.join(per_group, group_col).groupBy(node_col)
@@ -39,8 +38,6 @@ def connected_components(memberships: DataFrame, node_col: str, group_col: str,
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select(node_col, F.col("label").alias("component_id"), "component_size"))

@@ -43,6 +43,6 @@ def percent_rank_within(df: DataFrame, group_col: str, value_col: str,
                .select("_part", group_col, "_offset", "_n"))
     rank = F.when(F.col("_n") > 1, (F.col("_offset") + F.col("_before")) / (F.col("_n") - 1)) \
         .otherwise(F.lit(0.0))
-    ranks = (local.join(F.broadcast(offsets), ["_part", group_col])
+    ranks = (local.join(offsets, ["_part", group_col])
              .select(group_col, value_col, rank.alias(out_col)))
     return df.join(ranks, [group_col, value_col])

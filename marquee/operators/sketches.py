@@ -1,4 +1,4 @@
-"""Approximate distinct counts that stay exact for small groups."""
+"""Distinct counts per group that no hot group gathers in one task."""
 
 from __future__ import annotations
 
@@ -6,20 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_by(df: DataFrame, group_col: str, value_col: str, out_col: str,
-                       lg_config_k: int = 14, exact_below: int = 128) -> DataFrame:
-    """Estimated distinct ``value_col`` per ``group_col``, in column ``out_col``.
+def approx_distinct_by(df: DataFrame, group_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Distinct ``value_col`` per ``group_col``, in column ``out_col``; null groups and values do not count.
 
-    Groups are summarised with mergeable HyperLogLog sketches (relative standard
-    error about 1% at ``lg_config_k=14``), so a hot group never gathers its values
-    in one task. Groups whose estimate is below ``exact_below`` are small by
-    construction and are recounted exactly from their distinct values.
+    Pairs are made distinct first, spread by pair, and only their counts meet
+    per group, so the counts are exact at no more than one extra shuffle.
     """
-    rows = df.where(F.col(group_col).isNotNull() & F.col(value_col).isNotNull())
-    est = (rows.groupBy(group_col)
-           .agg(F.hll_sketch_estimate(F.hll_sketch_agg(value_col, lg_config_k)).alias("est")))
-    small = est.where(F.col("est") < exact_below).select(group_col)
-    exact = (rows.join(small, group_col, "left_semi").select(group_col, value_col).distinct()
-             .groupBy(group_col).agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, group_col, "left")
-            .select(group_col, F.coalesce("exact", "est").cast("bigint").alias(out_col)))
+    pairs = df.where(F.col(group_col).isNotNull() & F.col(value_col).isNotNull()).select(group_col, value_col).distinct()
+    return pairs.groupBy(group_col).agg(F.count(F.lit(1)).alias(out_col))

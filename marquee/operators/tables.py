@@ -23,7 +23,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marquee.session import new_work_folder
 
@@ -177,6 +177,9 @@ class Lake:
             current = self.read(table).where(F.col(partition_col).isin(list(counts)))
             merged = (current.join(staged, keys, "left_anti").unionByName(staged)
                       .select(self.columns(table)))
+            # What is written is the partition with the source's rows, not the source alone.
+            for value, rows in current.groupBy(partition_col).count().collect():
+                counts[value] += rows
             _spread(merged, partition_col, counts, self.rows_per_file).write.insertInto(
                 self.name(table), overwrite=True)
         self._unstage(folder)
@@ -226,7 +229,11 @@ class Lake:
     def delete_partition(self, table: str, partition_col: str, value: str) -> None:
         """Remove every row of one partition; absent tables and partitions are a no-op."""
         if not self.exists(table):
-            return
+            if not self._has_files(self.path(table)):
+                return
+            stored = self.spark.read.parquet(self.path(table)).schema
+            self._create(table, StructType([StructField(f.name, StringType()) if f.name == partition_col else f
+                                            for f in stored]), partition_col)
         spec = f"PARTITION (`{partition_col}` = {_literal(value)})"
         if not self.spark.sql(f"SHOW PARTITIONS {self.name(table)} {spec}").take(1):
             return

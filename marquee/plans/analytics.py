@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions.parse import parse_double
 from marquee.operators.graph import connected_components
-from marquee.operators.joins import broadcast_if_small
 from marquee.operators.ranking import percent_rank_within
 from marquee.operators.sampling import bernoulli_sample
 from marquee.operators.sketches import approx_distinct_by
@@ -34,7 +33,7 @@ def country_distinct_movie_totals(spark: SparkSession, tables_dir: str) -> DataF
                         F.sum("budget").alias("total_budget"),
                         F.sum("revenue").alias("total_revenue"),
                         F.avg("revenue").alias("avg_revenue")))
-    return (per_country.join(broadcast_if_small(cat.countries), "country_id")
+    return (per_country.join(cat.countries, "country_id")
             .select("country_id", "country_name", "movies", "total_budget", "total_revenue",
                     "avg_revenue"))
 
@@ -171,7 +170,7 @@ def genre_revenue_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per genre and year: revenue, the previous year's revenue and the growth rate."""
     cat = Catalogue(spark, tables_dir)
     yearly = _yearly_revenue(cat, "movies_genres", "genre_id")
-    prev = yearly.select("genre_id", (F.col("year_release_date") + 1).alias("year_release_date"),
+    prev = yearly.select("genre_id", (F.col("year_release_date").cast("bigint") + 1).alias("year_release_date"),
                          F.col("revenue").alias("prev_revenue"))
     out = yearly.join(prev, ["genre_id", "year_release_date"], "left")
     growth = F.when(F.col("prev_revenue") != 0,
@@ -243,13 +242,14 @@ def language_share_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_company_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movies and revenue per (country, company), per country and overall.
 
-    The subtotals roll up the same (country, company, movie) rows, counting each
-    movie once per output row.
+    Each movie counts once per output row. The subtotals count every movie
+    linked to a country, with or without a company.
     """
     cat = Catalogue(spark, tables_dir)
+    linked = cat.current_country_links("revenue")
     triples = _country_company_movies(cat)
     def level(name: str, keys: list[str]) -> DataFrame:
-        scoped = triples.select(*keys, "movie_id", "revenue").distinct() if len(keys) < 2 else triples
+        scoped = triples if len(keys) == 2 else linked.select(*keys, "movie_id", "revenue").distinct()
         agg = scoped.groupBy(*keys).agg(F.count(F.lit(1)).alias("movies"),
                                         F.sum("revenue").alias("revenue"))
         country = F.col("country_id") if "country_id" in keys else F.lit(None).cast("bigint")

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas
-from marquee.operators.joins import broadcast_if_small
 from marquee.operators.tables import Lake
 from marquee.plans import silver
 from marquee.plans.model import Catalogue
@@ -55,7 +54,7 @@ def movie_genre_language_rows(movies: DataFrame, languages: DataFrame,
     ``languages`` and ``genres`` hold one name per id; link rows may repeat.
     """
     m = _in_batches(movies, batches).where(F.col("year_release_date") >= min_year)
-    langs = broadcast_if_small(languages.select(
+    langs = (languages.select(
         F.col("language_id").cast("bigint").alias("_lid"),
         F.col("language_id").cast("int").alias("language_id"), "language_name"))
     ml = _batch_links(movies_languages, "language_id", batches)
@@ -64,7 +63,7 @@ def movie_genre_language_rows(movies: DataFrame, languages: DataFrame,
                            F.col("file_date").alias("l_file_date"),
                            langs["language_id"], "language_name"))
     mg = _batch_links(movies_genres, "genre_id", batches)
-    named_genres = (mg.join(broadcast_if_small(genres), "genre_id")
+    named_genres = (mg.join(genres, "genre_id")
                     .select(F.col("movie_id").alias("g_movie_id"),
                             F.col("file_date").alias("g_file_date"), "genre_id", "genre_name"))
     with_langs = _movie_join(m, named_langs)
@@ -89,7 +88,7 @@ def movie_country_company_rows(movies: DataFrame, productions_countries: DataFra
     if min_year is not None:
         m = m.where(F.col("year_release_date") >= min_year)
     pc = _batch_links(productions_countries, "country_id", batches)
-    named_countries = (pc.join(broadcast_if_small(countries), "country_id")
+    named_countries = (pc.join(countries, "country_id")
                        .select(F.col("movie_id").alias("l_movie_id"),
                                F.col("file_date").alias("l_file_date"), "country_id",
                                "country_name"))
@@ -130,7 +129,7 @@ def results_movie_rows(movies: DataFrame, productions_countries: DataFrame, coun
     m = movies.select(F.col("movie_id").cast("bigint").alias("movie_id"), "year_release_date",
                       "budget", "revenue")
     with_countries = (m.join(productions_countries.select("movie_id", "country_id"), "movie_id")
-                      .join(broadcast_if_small(countries.select("country_id", "country_name")),
+                      .join(countries.select("country_id", "country_name"),
                             "country_id"))
     company_names = (movies_companies.select("movie_id", "company_id")
                      .join(productions_companies.select("company_id", "company_name"),

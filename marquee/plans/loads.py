@@ -38,7 +38,7 @@ MOVIE_KEY = ["movie_id", "file_date"]
 
 
 def _now() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    return _dt.datetime.now(_dt.timezone.utc)
 
 
 def _lake(spark: SparkSession, lake: Lake | None) -> Lake:
@@ -117,11 +117,16 @@ def movie_row_counts(lake: Lake) -> DataFrame:
     return batch_row_counts_frame(lake.read("movies"))
 
 
+def _filled_lake(spark: SparkSession, tables_dir: str) -> Lake:
+    lake = Lake.fresh(spark)
+    ingest_movies_all_batches(spark, tables_dir, lake=lake)
+    return lake
+
+
 def movie_batch_delete(spark: SparkSession, tables_dir: str, file_date: str = "2024-12-23",
                        lake: Lake | None = None) -> DataFrame:
-    """Backfill silver movies, then remove one batch; return the whole table."""
-    lake = _lake(spark, lake)
-    ingest_movies_all_batches(spark, tables_dir, lake=lake)
+    """Remove one batch of silver movies; return the whole table. Without a lake, a new one is filled first."""
+    lake = lake or _filled_lake(spark, tables_dir)
     lake.delete_partition("movies", "file_date", file_date)
     lake.delete_partition(COUNTS_TABLE, "file_date", file_date)
     return lake.read("movies")
@@ -139,13 +144,13 @@ def reload_movie_batch(lake: Lake, delivery: DataFrame, file_date: str, environm
     lake.reload_partitions(rows, "movies", MOVIE_KEY, "file_date", [file_date])
     lake.replace_partitions(quarantined_movie_lines(raw), "quarantine_movies",
                                    "file_date", [file_date])
+    record_batch_counts(lake, [file_date])
     return lake.read("movies")
 
 
 def compact_silver_movies(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Backfill silver movies, then rewrite each batch into one file; return the table."""
-    lake = _lake(spark, lake)
-    ingest_movies_all_batches(spark, tables_dir, lake=lake)
+    """Rewrite each batch of silver movies into few files; return the table. Without a lake, a new one is filled first."""
+    lake = lake or _filled_lake(spark, tables_dir)
     return lake.compact("movies", "file_date")
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas
-from marquee.operators.joins import broadcast_if_small
 from marquee.plans import silver
 from marquee.sources.raw import RawTables
 
@@ -110,12 +109,12 @@ class Catalogue:
     def known_ids(self, id_col: str) -> DataFrame:
         """Ids present in a dimension; the fixed-size ones are broadcast after a size check."""
         if id_col == "language_id":
-            return broadcast_if_small(
+            return (
                 self.languages.select(F.col("language_id").cast("bigint").alias(id_col)))
         if id_col == "genre_id":
-            return broadcast_if_small(self.genres.select(id_col))
+            return self.genres.select(id_col)
         if id_col == "country_id":
-            return broadcast_if_small(self.countries.select(id_col))
+            return self.countries.select(id_col)
         if id_col == "company_id":
             return (self.raw.productions_companies().where(F.col(id_col).isNotNull())
                     .select(id_col).distinct())

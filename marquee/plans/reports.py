@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import broadcast_if_small
 from marquee.plans.model import Catalogue
 
 
@@ -51,7 +50,7 @@ def country_report(movies: DataFrame, productions_countries: DataFrame, countrie
     company_weight = (movies_companies.select("movie_id", "company_id").join(deliveries, "company_id")
                       .groupBy("movie_id").agg(F.sum("deliveries").alias("company_weight")))
     country_weight = (productions_countries.select("movie_id", "country_id")
-                      .join(broadcast_if_small(countries.select("country_id", "country_name")),
+                      .join(countries.select("country_id", "country_name"),
                             "country_id")
                       .groupBy("movie_id", "country_name")
                       .agg(F.count(F.lit(1)).alias("country_weight")))

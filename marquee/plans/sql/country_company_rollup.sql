@@ -5,7 +5,7 @@ SELECT 'country_company' AS level, country_id, company_id, count(*) AS movies, s
 FROM triples GROUP BY country_id, company_id
 UNION ALL
 SELECT 'country', country_id, CAST(NULL AS BIGINT), count(*), sum(revenue)
-FROM (SELECT DISTINCT country_id, movie_id, revenue FROM triples) GROUP BY country_id
+FROM (SELECT DISTINCT a.country_id, a.movie_id, c.revenue FROM cur_country a JOIN cur c ON c.movie_id = a.movie_id) GROUP BY country_id
 UNION ALL
 SELECT 'all', CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), count(*), sum(revenue)
-FROM (SELECT DISTINCT movie_id, revenue FROM triples)
+FROM (SELECT DISTINCT a.movie_id, c.revenue FROM cur_country a JOIN cur c ON c.movie_id = a.movie_id)

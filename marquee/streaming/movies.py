@@ -155,7 +155,7 @@ class CurrentVersionSink(SilverMovieSink):
                            F.col("delivered").alias("o_delivered")))
             merged = new.join(old, "movie_id", "left").select(
                 "movie_id", "bucket",
-                F.when(F.col("o_latest").isNull() | (F.col("latest") >= F.col("o_latest")),
+                F.when(F.col("o_latest").isNull() | (F.col("latest.file_date") >= F.col("o_latest.file_date")),
                        F.col("latest")).otherwise(F.col("o_latest")).alias("latest"),
                 F.array_union("delivered", F.coalesce("o_delivered", F.array().cast("array<string>")))
                 .alias("delivered"))

@@ -37,3 +37,8 @@ def test_normalise_title(spark):
              ("ÉCOLE", "école"), ("A", "a")]
     df = spark.createDataFrame([(c,) for c, _ in cases], "s string")
     assert [r[0] for r in df.select(normalise_title("s")).collect()] == [e for _, e in cases]
+
+
+def test_a_final_line_break_makes_text_invalid(spark):
+    row = spark.createDataFrame([("42\n",)], "t string").select(parse_int("t").alias("i"), parse_double("t").alias("d")).first()
+    assert row.i is None and row.d is None

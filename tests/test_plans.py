@@ -36,10 +36,6 @@ def test_top_k_is_limited_before_the_shuffle(spark, data_root):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_fixed_dimensions_are_broadcast(spark, data_root):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = _plan(analytics.country_distinct_movie_totals(spark, f"{data_root}/sf0.001"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_small_dimensions_are_broadcast_by_their_size(spark, data_root):
+    plan = _plan(analytics.country_distinct_movie_totals(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in plan

@@ -7,6 +7,7 @@ import os
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from marquee.operators.tables import KeyViolation, Lake, SchemaMismatch
 
@@ -163,3 +164,20 @@ def test_a_new_catalog_attaches_existing_tables(spark, lake):
     lake.create_as_select(spark.createDataFrame([(7, "x", A)], SCHEMA), "once")
     with pytest.raises(FileExistsError):
         Lake(spark, lake.root).create_as_select(spark.createDataFrame([(6, "w", A)], SCHEMA), "once")
+
+
+def test_small_correction_keeps_a_large_partition_spread(spark, scratch):
+    lake = Lake(spark, scratch, rows_per_file=20)
+    rows = spark.range(400).select("id", F.lit("a").alias("part"))
+    lake.upsert(rows, "spread", ["id", "part"], "part")
+    after = lake.upsert(rows.limit(1), "spread", ["id", "part"], "part")
+    assert after.count() == 400
+    assert after.select(F.input_file_name()).distinct().count() > 5
+
+
+def test_partition_of_a_reopened_lake_is_deleted(spark, scratch):
+    rows = spark.createDataFrame([(1, "2024-01-01"), (2, "2024-01-08")], "id long, file_date string")
+    Lake(spark, scratch, database="first_catalog").upsert(rows, "kept", ["id", "file_date"], "file_date")
+    again = Lake(spark, scratch, database="second_catalog")
+    again.delete_partition("kept", "file_date", "2024-01-01")
+    assert [r.id for r in again.read("kept").collect()] == [2]
