@@ -42,6 +42,7 @@ OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 STEM_LENGTHS = (4, 5, 6)
 NEGATED_WORDS = 3
 SMOOTHING = 0.5
+FIT_TASKS = 32
 REMEMBERED_WORDS = 300_000
 _CLAUSE = re.compile(r"[.,;:!?\n|]+")
 _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
@@ -200,7 +201,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 4000
         return ToxicityModel()
     drawn = bounded_sample(labels, "doc_id", "toxic", per_label)  # a few thousand ids at any size
     sample = staged(docs.where(F.col("text").isNotNull()).select("doc_id", "text")
-                    .join(F.broadcast(drawn), "doc_id").select("text", "toxic"), "toxicity-sample")
+                    .join(F.broadcast(drawn), "doc_id").select("text", "toxic"), "toxicity-sample").repartition(FIT_TASKS)
     lexicon = dict.fromkeys(INSULTS, 1.0) | _learn_lexicon(sample, least_phrases, least_ratio)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
