@@ -226,14 +226,21 @@ class Lake:
         """
         return self.reload_partitions(df, table, None, partition_col, values)
 
+    def attached(self, table: str, partition_col: str) -> bool:
+        """Whether the table is there; a folder written by an earlier session is attached first."""
+        if self.exists(table):
+            return True
+        if not self._has_files(self.path(table)):
+            return False
+        stored = self.spark.read.parquet(self.path(table)).schema
+        self._create(table, StructType([StructField(f.name, StringType()) if f.name == partition_col else f
+                                        for f in stored]), partition_col)
+        return True
+
     def delete_partition(self, table: str, partition_col: str, value: str) -> None:
         """Remove every row of one partition; absent tables and partitions are a no-op."""
-        if not self.exists(table):
-            if not self._has_files(self.path(table)):
-                return
-            stored = self.spark.read.parquet(self.path(table)).schema
-            self._create(table, StructType([StructField(f.name, StringType()) if f.name == partition_col else f
-                                            for f in stored]), partition_col)
+        if not self.attached(table, partition_col):
+            return
         spec = f"PARTITION (`{partition_col}` = {_literal(value)})"
         if not self.spark.sql(f"SHOW PARTITIONS {self.name(table)} {spec}").take(1):
             return

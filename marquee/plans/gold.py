@@ -122,20 +122,21 @@ def results_movie_rows(movies: DataFrame, productions_countries: DataFrame, coun
     """Every combination of movie row, country link, country, company link and company delivery.
 
     Nothing is deduplicated and batches are not aligned; null ids never match.
-    Company links meet company deliveries first (on the company), and movies meet
-    country links and names; the two halves then join on the movie, so the
-    multiplied rows come out of the last join and are never shuffled again.
+    Equal (movie, company name) rows are counted instead of carried along, and
+    repeated only after the last join, so multiplied rows are never shuffled.
     """
     m = movies.select(F.col("movie_id").cast("bigint").alias("movie_id"), "year_release_date",
                       "budget", "revenue")
     with_countries = (m.join(productions_countries.select("movie_id", "country_id"), "movie_id")
                       .join(countries.select("country_id", "country_name"),
                             "country_id"))
-    company_names = (movies_companies.select("movie_id", "company_id")
-                     .join(productions_companies.select("company_id", "company_name"),
-                           "company_id"))
+    links = movies_companies.groupBy("movie_id", "company_id").agg(F.count(F.lit(1)).alias("links"))
+    names = productions_companies.groupBy("company_id", "company_name").agg(F.count(F.lit(1)).alias("deliveries"))
+    company_names = (links.join(names, "company_id").groupBy("movie_id", "company_name")
+                     .agg(F.sum(F.col("links") * F.col("deliveries")).alias("rows")))
     return (with_countries.join(company_names, "movie_id")
-            .select("year_release_date", "country_name", "company_name", "budget", "revenue"))
+            .select("year_release_date", "country_name", "company_name", "budget", "revenue",
+                    F.explode(F.sequence(F.lit(1).cast("bigint"), "rows")).alias("row")).drop("row"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -159,7 +160,7 @@ def gold_movie_genre_language(spark: SparkSession, tables_dir: str,
                               file_date: str = "2024-12-30", lake: Lake | None = None) -> DataFrame:
     """Build and upsert one batch of the movie-language-genre table; return it, newest first."""
     lake = _lake(spark, lake)
-    table = lake.upsert(_mgl_rows(Catalogue(spark, tables_dir), [file_date]), MGL_TABLE,
+    table = lake.upsert(_mgl_rows(Catalogue(spark, tables_dir, lake=lake), [file_date]), MGL_TABLE,
                         MGL_KEY, "created_date")
     return (table.where(F.col("created_date") == file_date)
             .orderBy(F.col("release_date").desc_nulls_last()))
@@ -169,7 +170,7 @@ def gold_movie_genre_language_all_batches(spark: SparkSession, tables_dir: str,
                                           lake: Lake | None = None) -> DataFrame:
     """Build the movie-language-genre table for every batch in one pass; return it."""
     lake = _lake(spark, lake)
-    return lake.upsert(_mgl_rows(Catalogue(spark, tables_dir), None), MGL_TABLE, MGL_KEY,
+    return lake.upsert(_mgl_rows(Catalogue(spark, tables_dir, lake=lake), None), MGL_TABLE, MGL_KEY,
                        "created_date")
 
 
@@ -177,7 +178,7 @@ def gold_country_prod_company(spark: SparkSession, tables_dir: str,
                               file_date: str = "2024-12-30", lake: Lake | None = None) -> DataFrame:
     """Build and upsert one batch of the movie-country-company table; return it by title."""
     lake = _lake(spark, lake)
-    table = lake.upsert(_cpc_rows(Catalogue(spark, tables_dir), [file_date]), CPC_TABLE,
+    table = lake.upsert(_cpc_rows(Catalogue(spark, tables_dir, lake=lake), [file_date]), CPC_TABLE,
                         CPC_KEY, "created_date")
     return (table.where(F.col("created_date") == file_date)
             .orderBy(F.col("title").asc_nulls_first()))
@@ -187,7 +188,7 @@ def gold_country_prod_company_all_batches(spark: SparkSession, tables_dir: str,
                                           lake: Lake | None = None) -> DataFrame:
     """Build the movie-country-company table for every batch in one pass; return it."""
     lake = _lake(spark, lake)
-    return lake.upsert(_cpc_rows(Catalogue(spark, tables_dir), None), CPC_TABLE, CPC_KEY,
+    return lake.upsert(_cpc_rows(Catalogue(spark, tables_dir, lake=lake), None), CPC_TABLE, CPC_KEY,
                        "created_date")
 
 
@@ -200,6 +201,11 @@ def rebuild_movie_genre_language_batch(lake: Lake, rows: DataFrame, file_date: s
     return lake.read(MGL_TABLE).where(F.col("created_date") == file_date)
 
 
+def rebuild_country_prod_company_batch(lake: Lake, rows: DataFrame, file_date: str) -> DataFrame:
+    """Replace one batch's partition of the movie-country-company table with ``rows``; return the whole table."""
+    return lake.reload_partitions(rows, CPC_TABLE, CPC_KEY, "created_date", [file_date])
+
+
 def _results_rows(cat: Catalogue) -> DataFrame:
     raw = cat.raw
     return results_movie_rows(cat.movies, raw.links("productions_countries"), raw.countries(),
@@ -209,13 +215,13 @@ def _results_rows(cat: Catalogue) -> DataFrame:
 def gold_results_movie(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Create ``results_movie`` over all batches; fail if it already exists."""
     lake = _lake(spark, lake)
-    return lake.create_as_select(_results_rows(Catalogue(spark, tables_dir)), RESULTS_TABLE)
+    return lake.create_as_select(_results_rows(Catalogue(spark, tables_dir, lake=lake)), RESULTS_TABLE)
 
 
 def refresh_results_movie(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Create or replace ``results_movie`` in full."""
     lake = _lake(spark, lake)
-    return lake.overwrite(_results_rows(Catalogue(spark, tables_dir)), RESULTS_TABLE)
+    return lake.overwrite(_results_rows(Catalogue(spark, tables_dir, lake=lake)), RESULTS_TABLE)
 
 
 def gold_results_movie_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The silver catalogue computed from the delivered tables.
+"""The silver catalogue, from a lake's stored movies or computed from the delivered tables.
 
 ``Catalogue`` builds, lazily and once per instance, the frames most reports
 start from: silver movies of every batch, each movie's current (latest loaded)
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas
+from marquee.operators.tables import Lake
 from marquee.plans import silver
 from marquee.sources.raw import RawTables
 
@@ -60,11 +61,17 @@ def current_links(current: DataFrame, links: DataFrame, id_col: str,
 
 
 class Catalogue:
-    """Silver frames derived from one folder of delivered tables."""
+    """Silver frames derived from one folder of delivered tables.
+
+    With a ``lake`` that stores silver movies, those are the movies: batches
+    deleted or reloaded there show up as such in everything built from them.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str,
-                 ingestion_ts: _dt.datetime | None = None, environment: str = ""):
+                 ingestion_ts: _dt.datetime | None = None, environment: str = "",
+                 lake: Lake | None = None):
         self.spark = spark
+        self.lake = lake
         self.raw = RawTables(spark, tables_dir)
         self.ingestion_ts = ingestion_ts
         self.environment = environment
@@ -80,6 +87,8 @@ class Catalogue:
 
     @cached_property
     def movies(self) -> DataFrame:
+        if self.lake is not None and self.lake.attached("movies", "file_date"):
+            return self.lake.read("movies")
         return silver.silver_movies_from_groups(self.movie_groups, self.ingestion_ts,
                                                 self.environment)
 

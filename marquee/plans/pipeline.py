@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.operators.tables import Lake
-from marquee.plans import gold, loads, silver
+from marquee.plans import gold, loads, reports, silver
 from marquee.session import new_work_folder
 from marquee.sources.deliveries import land_csv_deliveries, read_csv_delivery
 from marquee.sources.raw import RawTables
@@ -124,3 +124,23 @@ def weekly_batch_run(spark: SparkSession, tables_dir: str, file_date: str = "202
         bronze_root = new_work_folder(spark, "bronze")
         land_batch(raw, bronze_root, file_date, snapshot)
     return run_weekly_batch(lake, raw, bronze_root, file_date, snapshot, environment)
+
+
+def movie_delivery_withdrawal(spark: SparkSession, tables_dir: str, file_date: str = "2024-12-23",
+                              lake: Lake | None = None) -> DataFrame:
+    """Withdraw a faulty movie delivery from silver and everything built on it; return the country report.
+
+    Link and company deliveries of that batch stay. Withdrawing again changes
+    nothing. Without a lake, a new one is filled with all batches first.
+    """
+    if lake is None:
+        lake = Lake.fresh(spark)
+        loads.ingest_movies_all_batches(spark, tables_dir, lake=lake)
+        gold.gold_movie_genre_language_all_batches(spark, tables_dir, lake=lake)
+        gold.gold_country_prod_company_all_batches(spark, tables_dir, lake=lake)
+        gold.gold_results_movie(spark, tables_dir, lake=lake)
+    loads.movie_batch_delete(spark, tables_dir, file_date, lake=lake)
+    for table in (gold.MGL_TABLE, gold.CPC_TABLE):
+        lake.delete_partition(table, "created_date", file_date)
+    results = gold.refresh_results_movie(spark, tables_dir, lake=lake)
+    return reports.country_report_from_results(results, with_averages=False)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions.parse import parse_date, parse_double, parse_int
-from marquee.plans import silver
+from marquee.operators.tables import Lake
+from marquee.plans import loads, silver
 from marquee.plans.model import Catalogue
 
 # Typed movie fields and the parser each one goes through, in file order.
@@ -29,6 +30,37 @@ def movie_load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.movie_rejections(Catalogue(spark, tables_dir).raw.movie_raw())
 
 
+def quarantine_redelivery_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each rejected movie line, the next batch that delivered the same movie validly.
+
+    An id text that does not parse names no movie and is never redelivered.
+    """
+    cat = Catalogue(spark, tables_dir)
+    rejected = silver.movie_rejections(cat.raw.movie_raw()).withColumn("_id", parse_int("movieId"))
+    valid = cat.movies.select(F.col("movie_id").alias("_id"), F.col("file_date").alias("_later"))
+    found = (rejected.where(F.col("_id").isNotNull()).join(valid, "_id").where("_later > file_date")
+             .groupBy("_id", "file_date").agg(F.min("_later").alias("redelivered_date")))
+    return (rejected.join(found, ["_id", "file_date"], "left")
+            .select("file_date", "movieId", "reason", "lines",
+                    F.col("redelivered_date").isNotNull().alias("redelivered"), "redelivered_date"))
+
+
+def link_quarantine_report(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Rows that the link loads rejected, per link table, batch and reason, from their quarantine tables.
+
+    Without a lake, all batches are loaded into a new one first.
+    """
+    if lake is None:
+        lake = Lake.fresh(spark)
+        for load in (loads.load_movies_languages, loads.load_movies_genres, loads.load_productions_countries,
+                     loads.load_movies_companies):
+            load(spark, tables_dir, lake=lake)
+    return _union_all([
+        lake.read(f"quarantine_{table}").select(F.lit(table).alias("link_table"), "file_date", "reason",
+                                                F.col("rows").alias("rejected_rows"))
+        for table in schemas.LINK_TABLES if lake.attached(f"quarantine_{table}", "file_date")])
+
+
 def movie_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch and typed field: values that fail to parse and values that are empty.
 
