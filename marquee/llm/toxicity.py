@@ -1,12 +1,12 @@
 """Toxicity scores from a weighted finite-state pattern grammar.
 
 Words become symbols: insult, threat, target, negation, reported speech or
-other. Four small transducers read the symbols of a clause, one each for its
-target, negation, quotation and the abuse itself; composed into one machine they
-give every insult or threat the context it stands in ("you are a ...", "is not
-a ...", "he said ..."). A document's score comes from its matched clauses, not
-from single words: how much abuse each kind of clause carries is learned from
-labels, as are the insults that the word lists lack.
+other; insults and threats are looked up in word lists. Three small transducers
+read the symbols of a clause, one each for its target, negation and quotation;
+composed into one machine they give every insult or threat the context it stands
+in ("you are a ...", "is not a ...", "he said ..."). A document's score adds up
+its insults, whatever their clause, and those in each kind of clause: how much
+each counts is learned from labels, as are the insults that the word lists lack.
 """
 
 from __future__ import annotations
