@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.filter_audit import audit_filters, count_failures
 from marquee.llm.fingerprints import fingerprint, likeness
 from marquee.llm.language import fit_language_model, predict_language
 from marquee.llm.line_dedup import dedup_lines
@@ -14,6 +15,7 @@ from marquee.llm.mixing import mix_sources, word_count
 from marquee.llm.near_duplicates import near_duplicate_components
 from marquee.llm.packing import pack_pieces, token_pieces
 from marquee.llm.page_text import page_text
+from marquee.llm.personal_data import BASE_KINDS, personal_data
 from marquee.llm.sampling import held_out
 from marquee.llm.staging import staged
 from marquee.llm.token_counts import token_count
@@ -149,3 +151,28 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizers: str | Non
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
     packed = pack_pieces(token_pieces(docs, _tokenizer("word_bpe_49k.json", tokenizers)))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def quality_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes from each language, at each step of every order of them.
+
+    A: fewer than 200 words; B: under half of the words distinct; C: over 3 % capitals;
+    D: markup signs; E: the text of a document with a smaller id.
+    """
+    counts = count_failures(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels"))
+    return audit_filters(counts, "ABCDE")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where personal data lies in every document, with a digest of the spans that are certain by form."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", personal_data(F.col("text")).alias("found"))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("found", lambda x: x.kind.isin(*BASE_KINDS))
+    return docs.select("doc_id", *map(count, BASE_KINDS), F.sha2(places(base), 256).alias("base_sha256"),
+                       places(F.col("found")).alias("spans"), F.array_max("found.score").alias("highest_score"))
