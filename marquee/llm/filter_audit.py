@@ -10,19 +10,23 @@ rational numbers.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from hashlib import sha256
 from itertools import permutations
 from math import comb, factorial
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LEAST_WORDS = 200
 LEAST_DISTINCT_PERCENT = 50
 MOST_CAPITALS_PERCENT = 3
-SPACES = "\t\n\v\f\r "
+CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_SIGNS = re.compile(rb"[#$%&*|]")
 _REPORT = ("part string, filter_order string, step int, kept long, removed long, redundant long, "
            "unique_fails long, good_lost long, toxic_lost long, shapley long")
 
@@ -106,17 +110,28 @@ def audit_filters(counts: DataFrame, filters: str) -> DataFrame:
     return tables.mapInPandas(report, _REPORT)
 
 
-def text_failures(text: Column) -> Column:
+def text_failures(text: str) -> int:
     """Bits of the filters that a text fails by itself: 1 short, 2 repetitive, 4 in capitals, 8 holding markup signs."""
-    trimmed = F.btrim(text, F.lit(SPACES))
-    words = F.split(trimmed, f"[{SPACES}]+")
-    n_words = F.when(trimmed == "", 0).otherwise(F.size(words))
-    capitals = F.length(text) - F.length(F.regexp_replace(text, "[A-Z]+", ""))
-    fails = [n_words < LEAST_WORDS,
-             (n_words > 0) & (100 * F.size(F.array_distinct(words)) < LEAST_DISTINCT_PERCENT * n_words),
-             100 * capitals > MOST_CAPITALS_PERCENT * F.length(text),
-             text.rlike("[#$%&*|]")]
-    return sum((F.when(failed, 1 << bit).otherwise(0) for bit, failed in enumerate(fails)), F.lit(0))
+    raw = text.encode("utf-8", "surrogatepass")
+    words = raw.split()
+    capitals = len(raw) - len(raw.translate(None, CAPITALS))
+    return ((len(words) < LEAST_WORDS) + 2 * (100 * len(set(words)) < LEAST_DISTINCT_PERCENT * len(words))
+            + 4 * (100 * capitals > MOST_CAPITALS_PERCENT * len(text)) + 8 * bool(_SIGNS.search(raw)))
+
+
+def check_texts(docs: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``fails``, the filters that it fails by itself, and ``digest``, its SHA-256; null counts as empty."""
+    kept = [c for c in docs.columns if c != "text"]
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t.as_py() or "" for t in batch.column(len(kept))]
+            fails = pa.array([text_failures(t) for t in texts], pa.int32())
+            digests = pa.array([sha256(t.encode("utf-8", "surrogatepass")).digest() for t in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays(batch.columns[:-1] + [fails, digests], names=kept + ["fails", "digest"])
+
+    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(kept).schema] + ["fails int, digest binary"]
+    return docs.select(*kept, "text").mapInArrow(check, ", ".join(schema))
 
 
 def count_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -127,9 +142,8 @@ def count_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
     highest counts. Texts are hashed where they are read and never shuffled, and copies are
     added up before their hashes meet.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), F.coalesce("lang", F.lit("")).alias("part"),
-                       F.unhex(F.sha2(text, 256)).alias("digest"), text_failures(text).alias("fails"))
+    rows = check_texts(docs.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"),
+                                   F.coalesce("lang", F.lit("")).alias("part"), "text"))
     marks = labels.groupBy(F.col("doc_id").alias("id")).agg(
         *[F.max((F.col(c) == 1).cast("int")).alias(name) for c, name in (("quality", "good"), ("toxic", "toxic"))])
     cell = ["digest", "part", "fails", "good", "toxic"]

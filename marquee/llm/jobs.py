@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee.llm.filter_audit import audit_filters, count_failures
 from marquee.llm.fingerprints import fingerprint, likeness
 from marquee.llm.language import fit_language_model, predict_language
+from marquee.llm.lexical_search import rank_documents
 from marquee.llm.line_dedup import dedup_lines
 from marquee.llm.mixing import mix_sources, word_count
 from marquee.llm.near_duplicates import near_duplicate_components
@@ -153,6 +154,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizers: str | Non
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def benchmark_matches(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The documents that hold most of each benchmark item's telling words, best first."""
+    return rank_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"), k)
+
+
 def quality_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each of five quality filters removes from each language, at each step of every order of them.
 
