@@ -69,6 +69,7 @@ class Shard:
         self.highest[0] = np.arange(postings + 1)
         for level in range(1, len(self.highest)):
             half = 1 << level - 1
+            self.highest[level, -half:] = self.highest[level - 1, -half:]  # past the last whole range; never asked for
             left, right = self.highest[level - 1, :-half], self.highest[level - 1, half:]
             self.highest[level, :-half] = np.where(self.impacts[right] > self.impacts[left], right, left)
 
