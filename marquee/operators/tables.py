@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,6 +135,15 @@ class Lake:
         path = jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
+    @contextmanager
+    def staged(self, df: DataFrame) -> Iterator[DataFrame]:
+        """``df`` written once and read back, for steps that use its rows several times; removed afterwards."""
+        rows, folder = self._stage(df)
+        try:
+            yield rows
+        finally:
+            self._unstage(folder)
+
     # -- writes
     def overwrite(self, df: DataFrame, table: str) -> DataFrame:
         """Full load: create the table or replace all of its rows."""
@@ -171,7 +182,7 @@ class Lake:
         if not self.exists(table):
             self._create(table, df.schema, partition_col)
             if counts:
-                _spread(staged, partition_col, counts, self.rows_per_file).write.insertInto(
+                spread_over_files(staged, partition_col, counts, self.rows_per_file).write.insertInto(
                     self.name(table))
         elif counts:
             current = self.read(table).where(F.col(partition_col).isin(list(counts)))
@@ -180,11 +191,29 @@ class Lake:
             # What is written is the partition with the source's rows, not the source alone.
             for value, rows in current.groupBy(partition_col).count().collect():
                 counts[value] += rows
-            _spread(merged, partition_col, counts, self.rows_per_file).write.insertInto(
+            spread_over_files(merged, partition_col, counts, self.rows_per_file).write.insertInto(
                 self.name(table), overwrite=True)
         self._unstage(folder)
         return self.read(table)
 
+    def key_changes(self, df: DataFrame, table: str, keys: list[str], partition_col: str,
+                    ignored: tuple[str, ...] = ()) -> DataFrame:
+        """What an upsert of ``df`` would do to each of its keys: ``keys`` and ``change``.
+
+        ``change`` is 'inserted', 'changed' or 'unchanged'; columns in ``ignored``, such as
+        load times, make no change, and null equals only null. Must be read before the upsert writes.
+        """
+        values = [c for c in df.columns if c not in (*keys, *ignored)]
+        new = df.select(*keys, F.struct(*values).alias("new"))
+        if not self.attached(table, partition_col):
+            return new.select(*keys, F.lit("inserted").alias("change"))
+        touched = df.select(partition_col).distinct()
+        old = (self.read(table).join(F.broadcast(touched), partition_col, "left_semi")
+               .select(*keys, F.struct(*values).alias("old"), F.lit(True).alias("stored")))
+        change = (F.when(F.col("stored").isNull(), "inserted").when(F.col("new").eqNullSafe(F.col("old")), "unchanged")
+                  .otherwise("changed"))
+        return new.join(old, keys, "left").select(*keys, change.alias("change"))
+
     def reload_partitions(self, df: DataFrame, table: str, keys: list[str] | None, partition_col: str,
                           values: list[str]) -> DataFrame:
         """Replace partitions ``values`` with exactly the rows of ``df``.
@@ -213,7 +242,7 @@ class Lake:
             for value in sorted(emptied & present):
                 self._empty_partition(table, partition_col, value)
         if counts:
-            _spread(staged.select(self.columns(table)), partition_col, counts,
+            spread_over_files(staged.select(self.columns(table)), partition_col, counts,
                     self.rows_per_file).write.insertInto(self.name(table), overwrite=True)
         self._unstage(folder)
         return self.read(table)
@@ -262,7 +291,7 @@ class Lake:
         rows, folder = self._stage(self.read(table))
         counts = _touched_partitions(rows, None, partition_col)
         if counts:
-            _spread(rows.select(self.columns(table)), partition_col, counts,
+            spread_over_files(rows.select(self.columns(table)), partition_col, counts,
                     self.rows_per_file).write.insertInto(self.name(table), overwrite=True)
         self._unstage(folder)
         return self.read(table)
@@ -297,7 +326,7 @@ def _touched_partitions(staged: DataFrame, keys: list[str] | None,
     return {row[partition_col]: row["rows"] for row in summary}
 
 
-def _spread(df: DataFrame, partition_col: str, counts: dict[str, int],
+def spread_over_files(df: DataFrame, partition_col: str, counts: dict[str, int],
             rows_per_file: int) -> DataFrame:
     """Distribute rows so each partition is written by ``ceil(rows / rows_per_file)`` tasks.
 

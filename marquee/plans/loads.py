@@ -32,6 +32,7 @@ from marquee.functions.parse import parse_int
 from marquee.plans import silver
 from marquee.plans.catalogue import batch_row_counts_frame
 from marquee.operators.tables import Lake
+from marquee.sources.deliveries import read_dated_files
 from marquee.sources.raw import RawTables
 
 MOVIE_KEY = ["movie_id", "file_date"]
@@ -47,15 +48,19 @@ def _lake(spark: SparkSession, lake: Lake | None) -> Lake:
 
 # ---------------------------------------------------------------- movies
 
-def quarantined_movie_lines(raw: DataFrame) -> DataFrame:
-    """Rejected raw movie lines in full, with the reason, for correction."""
-    rejected = (silver.movie_key_groups(silver.parse_movie_lines(raw)).where(~F.col("accepted"))
-                .select("file_date", F.col("movie_id").alias("_movie_id")))
-    parsed = raw.withColumn("_movie_id", parse_int("movieId"))
-    conflict = (parsed.join(rejected, ["file_date", "_movie_id"], "left_semi")
-                .withColumn("reason", F.lit("conflict")))
-    bad = parsed.where(F.col("_movie_id").isNull()).withColumn("reason", F.lit("bad_id"))
-    return bad.unionByName(conflict).select(*schemas.MOVIE_CSV_FIELDS, "reason", "file_date")
+def quarantined_movie_lines(raw: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rejected raw movie lines in full, with the reason, for correction.
+
+    ``groups`` are the key groups of ``raw``. One scan finds both kinds: lines without a
+    valid id get keys of their own that match nothing, so they do not meet in one task.
+    """
+    rejected = (groups.where(~F.col("accepted") & F.col("movie_id").isNotNull())
+                .select("file_date", F.col("movie_id").cast("bigint").alias("_key"), F.lit("conflict").alias("reason")))
+    nowhere = F.lit(1 << 40) + F.pmod(F.xxhash64(*raw.columns), F.lit(1 << 20))
+    keyed = raw.withColumn("_key", F.coalesce(parse_int("movieId").cast("bigint"), nowhere))
+    return (keyed.join(rejected, ["file_date", "_key"], "left")
+            .withColumn("reason", F.coalesce("reason", F.when(F.col("_key") >= 1 << 40, "bad_id")))
+            .where("reason is not null").select(*schemas.MOVIE_CSV_FIELDS, "reason", "file_date"))
 
 
 COUNTS_TABLE = "movie_batch_counts"
@@ -82,17 +87,37 @@ def load_movie_batches(lake: Lake, raw: DataFrame, environment: str = "",
     load in one distributed pass. Rejected lines replace their batches'
     partitions of ``quarantine_movies``, and ``movie_batch_counts`` is brought up
     to date for the loaded batches.
+
+    The delivered lines are parsed and grouped once; accepted rows, rejected keys and
+    the list of batches all come from the staged groups. Only the quarantine, which
+    keeps rejected lines in full, reads the lines again.
     """
-    ts = ingestion_ts or _now()
-    rows = silver.silver_movies(raw, ts, environment)
-    lake.upsert(rows, "movies", MOVIE_KEY, "file_date")
-    batches = [r[0] for r in raw.select("file_date").distinct().collect()]
-    rejected = quarantined_movie_lines(raw)
-    lake.replace_partitions(rejected, "quarantine_movies", "file_date", batches)
+    with lake.staged(silver.movie_key_groups(silver.parse_movie_lines(raw), with_bad_ids=True)) as groups:
+        batches = [r[0] for r in groups.select("file_date").distinct().collect()]
+        lake.upsert(silver.silver_movies_from_groups(groups, ingestion_ts or _now(), environment), "movies", MOVIE_KEY,
+                    "file_date")
+        lake.replace_partitions(quarantined_movie_lines(raw, groups), "quarantine_movies", "file_date", batches)
     record_batch_counts(lake, batches)
     return lake.read("movies")
 
 
+def load_dated_deliveries(spark: SparkSession, root: str, environment: str = "", lake: Lake | None = None,
+                          ingestion_ts: _dt.datetime | None = None) -> DataFrame:
+    """Load every ``<root>/<date>/movie.csv`` and ``language.csv`` into the silver tables; return silver movies.
+
+    The batch comes from the folder name alone. Movie batches never interact, so they
+    load in one pass; silver languages ends as the latest snapshot leaves it. Loading the
+    same files again changes only the load time.
+    """
+    lake = _lake(spark, lake)
+    languages = read_dated_files(spark, root, "language.csv", schemas.LANGUAGE_CSV)
+    latest = languages.agg(F.max("file_date")).first()[0]
+    if latest is not None:
+        load_language_snapshot(lake, read_dated_files(spark, root, "language.csv", schemas.LANGUAGE_CSV, [latest]), latest,
+                               environment, ingestion_ts)
+    return load_movie_batches(lake, read_dated_files(spark, root, "movie.csv", schemas.MOVIE_CSV), environment, ingestion_ts)
+
+
 def ingest_movies(spark: SparkSession, tables_dir: str, file_date: str = "2024-12-30",
                   environment: str = "", lake: Lake | None = None,
                   ingestion_ts: _dt.datetime | None = None) -> DataFrame:
@@ -142,8 +167,8 @@ def reload_movie_batch(lake: Lake, delivery: DataFrame, file_date: str, environm
     raw = delivery.where(F.col("file_date") == file_date)
     rows = silver.silver_movies(raw, ingestion_ts or _now(), environment)
     lake.reload_partitions(rows, "movies", MOVIE_KEY, "file_date", [file_date])
-    lake.replace_partitions(quarantined_movie_lines(raw), "quarantine_movies",
-                                   "file_date", [file_date])
+    groups = silver.movie_key_groups(silver.parse_movie_lines(raw))
+    lake.replace_partitions(quarantined_movie_lines(raw, groups), "quarantine_movies", "file_date", [file_date])
     record_batch_counts(lake, [file_date])
     return lake.read("movies")
 

@@ -44,21 +44,25 @@ def parse_movie_lines(raw: DataFrame) -> DataFrame:
     return typed.withColumnsRenamed(schemas.MOVIE_RENAMES)
 
 
-def movie_key_groups(lines: DataFrame) -> DataFrame:
+def movie_key_groups(lines: DataFrame, with_bad_ids: bool = False) -> DataFrame:
     """One row per (file_date, movie_id) of valid lines.
 
+    With ``with_bad_ids``, a batch's lines without a valid id make one more group,
+    with a null id and not accepted.
+
     ``lines`` counts the raw lines, ``accepted`` is true when they all agree on the
     kept values and ``row`` holds those values. Null equals null in the
     comparison because struct ordering treats nested nulls as equal.
     """
     values = F.struct(*KEPT)
-    return (lines.where(F.col("movie_id").isNotNull())
+    valid = F.col("movie_id").isNotNull()
+    return ((lines if with_bad_ids else lines.where(valid))
             .groupBy("file_date", "movie_id")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.min(values).alias("lo"),
                  F.max(values).alias("hi"))
             .select("file_date", "movie_id", "lines",
-                    F.col("lo").eqNullSafe(F.col("hi")).alias("accepted"),
+                    (valid & F.col("lo").eqNullSafe(F.col("hi"))).alias("accepted"),
                     F.col("lo").alias("row")))
 
 

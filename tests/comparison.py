@@ -40,7 +40,7 @@ def _norm(v, digits: int):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(_norm(x, digits) for x in v.values())  # a struct; Spark returns it as a tuple
     return v
 
 

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from marquee import schemas
-from marquee.sources.deliveries import land_csv_deliveries, read_csv_delivery
+from marquee.operators.tables import Lake
+from marquee.plans import loads
+from marquee.sources import deliveries
+from marquee.sources.deliveries import land_csv_deliveries, land_dated_files, read_csv_delivery, read_dated_files
+from marquee.sources.raw import RawTables
+from tests.comparison import diff
 
 TYPED = StructType([StructField("k", IntegerType(), False), StructField("t", StringType()),
                     StructField("v", DoubleType()), StructField("d", DateType())])
@@ -46,3 +53,34 @@ def test_delivery_round_trip_keeps_text(spark, scratch):
 
     want = sorted((tuple(as_read(x) for x in v) + ("2024-12-30",) for v in values), key=repr)
     assert got == want
+
+
+def test_dated_files_load_like_the_delivered_table(spark, data_root, scratch):
+    """Files alone give the silver tables of the backfill, with empty text as null; loading again changes nothing."""
+    raw = RawTables(spark, f"{data_root}/odd")
+    land_dated_files(raw.movie_raw(), scratch, "movie.csv")
+    land_dated_files(raw.language_raw(), scratch, "language.csv")
+    nulled = raw.movie_raw().select([F.when(F.col(c) != "", F.col(c)).alias(c) for c in schemas.MOVIE_RAW.fieldNames()])
+    expected = loads.load_movie_batches(Lake.fresh(spark), nulled).drop("ingestion_date")
+    lake = Lake.fresh(spark)
+    for _ in range(2):
+        got = loads.load_dated_deliveries(spark, scratch, lake=lake).drop("ingestion_date")
+        assert not diff([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+    languages = loads.ingest_languages(spark, f"{data_root}/odd")
+    assert not diff([tuple(r) for r in lake.read("languages").drop("ingestion_date").collect()],
+                    [tuple(r) for r in languages.drop("ingestion_date").collect()])
+    with pytest.raises(FileExistsError):
+        land_dated_files(raw.language_raw(), scratch, "language.csv")
+
+
+def test_dated_files_keep_odd_text_and_split_large_deliveries(spark, scratch, monkeypatch):
+    # Made-up texts with every character that CSV treats in its own way.
+    monkeypatch.setattr(deliveries, "LINES_PER_FILE", 20)
+    texts = ['"', '""', 'a"b', '\\', '\\"', 'a\\', ",", "a\nb", "a\r\nb", "\r", " x ", "\t", "#", "é🙂", "'", '",\n"', None, ""]
+    rows = [(str(n), text, None, "2024-01-01") for n, text in enumerate(texts * 5)] + [("7", "late", "x", "2024-01-08")]
+    schema = schemas.LANGUAGE_RAW
+    land_dated_files(spark.createDataFrame(rows, schema), scratch, "language.csv")
+    back = read_dated_files(spark, scratch, "language.csv", schemas.LANGUAGE_CSV)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted([(a, b or None, c, d) for a, b, c, d in rows], key=repr)
+    assert back.where("file_date = '2024-01-01'").select("_metadata.file_name").distinct().count() > 2
+    assert read_dated_files(spark, scratch, "language.csv", schemas.LANGUAGE_CSV, ["2024-01-08"]).count() == 1
