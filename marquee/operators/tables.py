@@ -23,7 +23,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -283,6 +283,33 @@ class Lake:
         self.spark.sql(f"INSERT OVERWRITE {self.name(table)} {spec} SELECT {empty} WHERE false")
         self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {spec}")
 
+    def store_sorted(self, df: DataFrame, table: str, partition_col: str, order: list[Column]) -> DataFrame:
+        """Replace the partitions present in ``df``, each stored in ``order`` over its files by name.
+
+        Rows are dealt out by range, so a large partition is sorted by several tasks; ``order``
+        should end in columns that part equal rows. The partition column must not be null.
+        """
+        if not self.attached(table, partition_col):
+            self._create(table, df.schema, partition_col)
+        with self.staged(self._check_schema(table, df)) as rows:
+            counts = _touched_partitions(rows, None, partition_col)
+            if counts:
+                files = sum(max(1, -(-n // self.rows_per_file)) for n in counts.values())
+                # Known not to be null, the partition column needs no conversion that would undo the order.
+                rows = rows.withColumn(partition_col, F.coalesce(partition_col, F.lit("")))
+                (rows.repartitionByRange(files, partition_col, *order).sortWithinPartitions(partition_col, *order)
+                 .write.insertInto(self.name(table), overwrite=True))
+        return self.read(table)
+
+    def store_in_parts(self, df: DataFrame, table: str, column: str, parts: int) -> DataFrame:
+        """Create or replace ``table``, divided into ``parts`` by a hash of ``column`` and sorted by it.
+
+        Tables stored alike join and aggregate by ``column`` without a shuffle.
+        """
+        (df.repartition(parts, column).write.bucketBy(parts, column).sortBy(column).mode("overwrite").format("parquet")
+         .option("compression", self.compression).option("path", self.path(table)).saveAsTable(f"{self.database}.{table}"))
+        return self.read(table)
+
     def compact(self, table: str, partition_col: str) -> DataFrame:
         """Rewrite every partition into as few files as ``rows_per_file`` allows, rows unchanged.
 

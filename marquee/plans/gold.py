@@ -145,12 +145,14 @@ def _lake(spark: SparkSession, lake: Lake | None) -> Lake:
     return lake if lake is not None else Lake.fresh(spark)
 
 
-def _mgl_rows(cat: Catalogue, batches: list[str] | None) -> DataFrame:
+def genre_language_rows(cat: Catalogue, batches: list[str] | None = None) -> DataFrame:
+    """Movie-language-genre rows of a catalogue for ``batches`` (all when None)."""
     return movie_genre_language_rows(cat.movies, cat.languages, cat.links("movies_languages"),
                                      cat.links("movies_genres"), cat.genres, batches)
 
 
-def _cpc_rows(cat: Catalogue, batches: list[str] | None) -> DataFrame:
+def country_company_rows(cat: Catalogue, batches: list[str] | None = None) -> DataFrame:
+    """Movie-country-company rows of a catalogue for ``batches`` (all when None)."""
     return country_prod_company_rows(cat.movies, cat.links("productions_countries"),
                                      cat.countries, cat.links("movies_companies"),
                                      cat.company_deliveries, batches)
@@ -160,7 +162,7 @@ def gold_movie_genre_language(spark: SparkSession, tables_dir: str,
                               file_date: str = "2024-12-30", lake: Lake | None = None) -> DataFrame:
     """Build and upsert one batch of the movie-language-genre table; return it, newest first."""
     lake = _lake(spark, lake)
-    table = lake.upsert(_mgl_rows(Catalogue(spark, tables_dir, lake=lake), [file_date]), MGL_TABLE,
+    table = lake.upsert(genre_language_rows(Catalogue(spark, tables_dir, lake=lake), [file_date]), MGL_TABLE,
                         MGL_KEY, "created_date")
     return (table.where(F.col("created_date") == file_date)
             .orderBy(F.col("release_date").desc_nulls_last()))
@@ -170,7 +172,7 @@ def gold_movie_genre_language_all_batches(spark: SparkSession, tables_dir: str,
                                           lake: Lake | None = None) -> DataFrame:
     """Build the movie-language-genre table for every batch in one pass; return it."""
     lake = _lake(spark, lake)
-    return lake.upsert(_mgl_rows(Catalogue(spark, tables_dir, lake=lake), None), MGL_TABLE, MGL_KEY,
+    return lake.upsert(genre_language_rows(Catalogue(spark, tables_dir, lake=lake), None), MGL_TABLE, MGL_KEY,
                        "created_date")
 
 
@@ -178,7 +180,7 @@ def gold_country_prod_company(spark: SparkSession, tables_dir: str,
                               file_date: str = "2024-12-30", lake: Lake | None = None) -> DataFrame:
     """Build and upsert one batch of the movie-country-company table; return it by title."""
     lake = _lake(spark, lake)
-    table = lake.upsert(_cpc_rows(Catalogue(spark, tables_dir, lake=lake), [file_date]), CPC_TABLE,
+    table = lake.upsert(country_company_rows(Catalogue(spark, tables_dir, lake=lake), [file_date]), CPC_TABLE,
                         CPC_KEY, "created_date")
     return (table.where(F.col("created_date") == file_date)
             .orderBy(F.col("title").asc_nulls_first()))
@@ -188,7 +190,7 @@ def gold_country_prod_company_all_batches(spark: SparkSession, tables_dir: str,
                                           lake: Lake | None = None) -> DataFrame:
     """Build the movie-country-company table for every batch in one pass; return it."""
     lake = _lake(spark, lake)
-    return lake.upsert(_cpc_rows(Catalogue(spark, tables_dir, lake=lake), None), CPC_TABLE, CPC_KEY,
+    return lake.upsert(country_company_rows(Catalogue(spark, tables_dir, lake=lake), None), CPC_TABLE, CPC_KEY,
                        "created_date")
 
 
@@ -242,6 +244,6 @@ def export_gold_batch_files(spark: SparkSession, tables_dir: str, file_date: str
     """
     root = (export_root or new_work_folder(spark, "exports")).rstrip("/")
     folder = f"{root}/{file_date}"
-    rows = _mgl_rows(Catalogue(spark, tables_dir), [file_date])
+    rows = genre_language_rows(Catalogue(spark, tables_dir), [file_date])
     rows.write.mode("overwrite").option("compression", "zstd").parquet(folder)
     return spark.read.schema(schemas.GOLD_MOVIE_GENRE_LANGUAGE).parquet(folder)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas
@@ -250,3 +250,31 @@ def language_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame
     return (marked.where(~F.col("in_old") | ~F.col("in_new")
                          | ~F.col("old_name").eqNullSafe(F.col("new_name")))
             .select("file_date", "language_id", change.alias("change"), "old_name", "new_name"))
+
+
+def gold_missing_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movie deliveries without a row in a gold table, with every reason: a year out of range or a missing kind of link."""
+    cat = Catalogue(spark, tables_dir)
+    dimensions = {"language": ("movies_languages", "language_id", cat.known_ids("language_id"), []),
+                  "genre": ("movies_genres", "genre_id", cat.known_ids("genre_id"), []),
+                  "country": ("productions_countries", "country_id", cat.known_ids("country_id"), []),
+                  "company": ("movies_companies", "company_id", cat.company_deliveries, ["file_date"])}
+    linked = None
+    for kind, (table, id_col, known, batch) in dimensions.items():
+        found = (cat.links(table).join(known, [id_col, *batch], "left_semi")
+                 .select("movie_id", "file_date", F.lit(kind).alias("kind")))
+        linked = found if linked is None else linked.unionByName(found)
+    linked = linked.groupBy("movie_id", "file_date").agg(F.collect_set("kind").alias("kinds"))
+    movies = (cat.movies.select(F.col("movie_id").cast("bigint").alias("movie_id"), "file_date", "year_release_date")
+              .join(linked, ["movie_id", "file_date"], "left").withColumn("kinds", F.coalesce("kinds", F.array().cast("array<string>"))))
+
+    def missing(table: str, least_year: int, *kinds: str) -> Column:
+        in_range = F.coalesce(F.col("year_release_date") >= least_year, F.lit(False))
+        needed = F.array_except(F.array(*map(F.lit, kinds)), F.col("kinds"))
+        return F.struct(F.lit(table).alias("gold_table"), F.array_sort(
+            F.when(in_range, needed).otherwise(F.array_append(needed, F.lit("year")))).alias("reasons"))
+
+    return (movies.select(F.col("movie_id").cast("int").alias("movie_id"), "file_date", F.inline(F.array(
+        missing("results_movie_genre_language", 2000, "language", "genre"),
+        missing("results_country_prod_company", 2010, "country", "company"))))
+        .where(F.size("reasons") > 0).select("gold_table", "movie_id", "file_date", "reasons"))

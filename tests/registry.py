@@ -7,7 +7,7 @@ import importlib
 MODULES = ["marquee.plans.analytics", "marquee.plans.catalogue", "marquee.plans.quality",
            "marquee.plans.loads", "marquee.plans.gold", "marquee.plans.reports",
            "marquee.plans.pipeline", "marquee.plans.late_links", "marquee.plans.restatements",
-           "marquee.plans.documents", "marquee.streaming.movies"]
+           "marquee.plans.documents", "marquee.plans.results_increment", "marquee.plans.storage", "marquee.streaming.movies"]
 
 
 def query_function(name: str):

@@ -9,7 +9,7 @@ from tests.comparison import diff, duckdb_rows
 from tests.registry import query_function
 
 # Queries whose output multiplies every link and delivery; checked on the smallest tables.
-FAN_OUT = {"gold_results_movie", "refresh_results_movie"}
+FAN_OUT = {"gold_results_movie", "refresh_results_movie", "results_movie_new_batch"}
 
 
 @pytest.mark.parametrize("name", available())

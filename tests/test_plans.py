@@ -15,7 +15,7 @@ def _plan(df) -> str:
 
 def test_batch_filter_and_pruning_reach_the_raw_scan(spark, data_root):
     cat = Catalogue(spark, f"{data_root}/sf0.001")
-    plan = _plan(gold._mgl_rows(cat, ["2024-12-30"]))
+    plan = _plan(gold.genre_language_rows(cat, ["2024-12-30"]))
     raw_scan = [line for line in plan.split("\n") if "movie_raw.parquet" in line][0]
     assert "EqualTo(file_date,2024-12-30)" in raw_scan
     assert "overview" not in raw_scan and "homePage" not in raw_scan
