@@ -153,11 +153,11 @@ class Lake:
         df.write.insertInto(self.name(table), overwrite=True)
         return self.read(table)
 
-    def create_as_select(self, df: DataFrame, table: str) -> DataFrame:
-        """Store ``df`` as a new unpartitioned table; fail if the table exists."""
+    def create_as_select(self, df: DataFrame, table: str, partition_col: str | None = None) -> DataFrame:
+        """Store ``df`` as a new table; fail if the table exists."""
         if self.exists(table) or self._has_files(self.path(table)):
             raise FileExistsError(f"table {self.database}.{table} already exists")
-        self._create(table, df.schema, None)
+        self._create(table, df.schema, partition_col)
         df.write.insertInto(self.name(table))
         return self.read(table)
 
@@ -247,6 +247,11 @@ class Lake:
         self._unstage(folder)
         return self.read(table)
 
+    def overwrite_present(self, df: DataFrame, table: str) -> DataFrame:
+        """Replace the partitions that ``df`` has rows for, in one unchecked write; ``df`` must not read the table."""
+        self._check_schema(table, df).write.insertInto(self.name(table), overwrite=True)
+        return self.read(table)
+
     def replace_partitions(self, df: DataFrame, table: str, partition_col: str,
                            values: list[str]) -> DataFrame:
         """Replace partitions ``values`` with the rows of ``df``, with no key check.

@@ -74,18 +74,19 @@ def results_movie_new_batch(spark: SparkSession, tables_dir: str, file_date: str
     lake = lake if lake is not None else Lake.fresh(spark)
     cat = Catalogue(spark, tables_dir, lake=lake)
     raw = cat.raw
-    tables = [cat.movies, raw.links("productions_countries"), raw.countries(), raw.links("movies_companies"),
-              raw.productions_companies()]
 
     def before(df: DataFrame) -> DataFrame:
         return df.where(F.col("file_date") < file_date) if "file_date" in df.columns else df
 
-    if not lake.attached(TABLE, ARRIVED):
-        stored = gold.results_movie_rows(*map(before, tables)).withColumn(ARRIVED, F.lit("earlier"))
-        lake.replace_partitions(stored, TABLE, ARRIVED, ["earlier"])
-    added = added_results(*tables, file_date)
-    rows = added.select(*VALUES, _copies(F.col("added_rows"))).drop("copy").withColumn(ARRIVED, F.lit(file_date))
-    lake.replace_partitions(rows, TABLE, ARRIVED, [file_date])
+    with lake.staged(cat.movies.select("movie_id", "file_date", "year_release_date", "budget", "revenue")) as movies:
+        tables = [movies, raw.links("productions_countries"), raw.countries(), raw.links("movies_companies"),
+                  raw.productions_companies()]
+        if not lake.attached(TABLE, ARRIVED):
+            stored = gold.results_movie_rows(*map(before, tables)).withColumn(ARRIVED, F.lit("earlier"))
+            lake.create_as_select(stored, TABLE, ARRIVED)
+        with lake.staged(added_results(*tables, file_date)) as added:
+            rows = added.select(*VALUES, _copies(F.col("added_rows"))).drop("copy").withColumn(ARRIVED, F.lit(file_date))
+            lake.overwrite_present(rows, TABLE)
     return (lake.read(TABLE).where(F.col(ARRIVED) == file_date).groupBy(VALUES)
             .agg(F.count(F.lit(1)).alias("added_rows")))
 
