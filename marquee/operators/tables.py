@@ -153,11 +153,11 @@ class Lake:
         df.write.insertInto(self.name(table), overwrite=True)
         return self.read(table)
 
-    def create_as_select(self, df: DataFrame, table: str, partition_col: str | None = None) -> DataFrame:
-        """Store ``df`` as a new table; fail if the table exists."""
+    def create_as_select(self, df: DataFrame, table: str) -> DataFrame:
+        """Store ``df`` as a new unpartitioned table; fail if the table exists."""
         if self.exists(table) or self._has_files(self.path(table)):
             raise FileExistsError(f"table {self.database}.{table} already exists")
-        self._create(table, df.schema, partition_col)
+        self._create(table, df.schema, None)
         df.write.insertInto(self.name(table))
         return self.read(table)
 
@@ -247,9 +247,16 @@ class Lake:
         self._unstage(folder)
         return self.read(table)
 
-    def overwrite_present(self, df: DataFrame, table: str) -> DataFrame:
-        """Replace the partitions that ``df`` has rows for, in one unchecked write; ``df`` must not read the table."""
-        self._check_schema(table, df).write.insertInto(self.name(table), overwrite=True)
+    def store_partition(self, df: DataFrame, table: str, partition_col: str, value: str) -> DataFrame:
+        """Replace one partition by ``df``, which lacks the partition column and must not read that partition.
+
+        Rows go straight to the partition's folder, without the sort of a write to many partitions.
+        """
+        if not self.attached(table, partition_col):
+            self._create(table, StructType([*df.schema.fields, StructField(partition_col, StringType())]), partition_col)
+        df.write.mode("overwrite").option("compression", self.compression).parquet(f"{self.path(table)}/{partition_col}={value}")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION (`{partition_col}` = {_literal(value)})")
+        self.spark.catalog.refreshTable(self.name(table))
         return self.read(table)
 
     def replace_partitions(self, df: DataFrame, table: str, partition_col: str,

@@ -82,11 +82,9 @@ def results_movie_new_batch(spark: SparkSession, tables_dir: str, file_date: str
         tables = [movies, raw.links("productions_countries"), raw.countries(), raw.links("movies_companies"),
                   raw.productions_companies()]
         if not lake.attached(TABLE, ARRIVED):
-            stored = gold.results_movie_rows(*map(before, tables)).withColumn(ARRIVED, F.lit("earlier"))
-            lake.create_as_select(stored, TABLE, ARRIVED)
+            lake.store_partition(gold.results_movie_rows(*map(before, tables)), TABLE, ARRIVED, "earlier")
         with lake.staged(added_results(*tables, file_date)) as added:
-            rows = added.select(*VALUES, _copies(F.col("added_rows"))).drop("copy").withColumn(ARRIVED, F.lit(file_date))
-            lake.overwrite_present(rows, TABLE)
+            lake.store_partition(added.select(*VALUES, _copies(F.col("added_rows"))).drop("copy"), TABLE, ARRIVED, file_date)
     return (lake.read(TABLE).where(F.col(ARRIVED) == file_date).groupBy(VALUES)
             .agg(F.count(F.lit(1)).alias("added_rows")))
 
