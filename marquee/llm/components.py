@@ -11,16 +11,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.staging import staged
+from marquee.llm.staging import PassingTables, staged
 
 
-def _star(links: DataFrame, keep: Column) -> DataFrame:
+def _star(links: DataFrame, nearest: DataFrame, keep: Column) -> DataFrame:
     """Point each kept neighbour ``v`` of ``u``, and ``u``, at the smallest node around ``u``."""
-    nearest = staged(links.groupBy("u").agg(F.min("v").alias("least")), "components-least")
     pointed = links.join(nearest, "u").withColumn("least", F.least("u", "least"))
     return pointed.where(keep).select(F.col("v").alias("u"), F.col("least").alias("v"))
 
 
+def _nearest(links: DataFrame) -> DataFrame:
+    return links.groupBy("u").agg(F.min("v").alias("least"))
+
+
+def _round(links: DataFrame) -> DataFrame:
+    """One contraction; only the links it leaves outlast it."""
+    with PassingTables(links.sparkSession) as passing:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = passing.staged(_nearest(both), "components-least")
+        large = passing.staged(_star(both, least, F.col("v") > F.col("u")).distinct(), "components-large")
+        least = passing.staged(_nearest(large), "components-least")
+        small = _star(large, least, F.col("v") != F.col("least")).unionByName(least.withColumnRenamed("least", "v"))
+        return staged(small.where("u <> v").distinct(), "components-links")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node in the ``(a, b)`` links; component is its smallest node.
 
@@ -29,16 +43,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = staged(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
                    "components-links")
     state = _state(links)
-    while True:
-        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = staged(_star(both, F.col("v") > F.col("u")).distinct(), "components-large")
-        small = _star(large, F.col("v") != F.col("least")).unionByName(
-            large.groupBy("u").agg(F.min("v").alias("v")))
-        links = staged(small.where("u <> v").distinct(), "components-small")
+    while state[0]:
+        links = _round(links)
         last, state = state, _state(links)
         if state == last:
-            roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-            return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+            break
+    roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
 
 def _state(links: DataFrame) -> tuple:

@@ -8,7 +8,6 @@ of bounded size.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ from marquee.llm.sampling import bounded_sample
 UNDETERMINED = "und"
 BUCKETS = 1 << 15
 BLOCK_CHARS = 1 << 18
-_LETTER = re.compile(r"[^\W\d_]")
 _PREDICTION = StructType([StructField("lang", StringType()), StructField("score", DoubleType())])
 
 
@@ -36,6 +34,11 @@ class LanguageModel:
     priors: np.ndarray
 
 
+def _has_letter(text: str) -> bool:
+    """Whether any character is a letter by its Unicode category; numbers such as "½" are not."""
+    return any(map(str.isalpha, text))
+
+
 def _ngrams(text: str) -> np.ndarray:
     """Hash buckets of the text's letter bigrams and trigrams; case is ignored."""
     codes = np.frombuffer(f"  {text.lower()} ".encode("utf-32-le", "replace"), dtype=np.uint32)
@@ -61,19 +64,23 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", label_col: str =
     sample = bounded_sample(rows, "id", "label", per_language).select("label", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[str, np.ndarray] = {}
         for batch in batches:
+            totals: dict[str, np.ndarray] = {}
             for label, text in zip(batch["label"], batch["text"]):
                 known = totals.setdefault(label, np.zeros(BUCKETS + 1, dtype=np.int64))
                 known[BUCKETS] += 1
                 for block in _blocks(text):
                     known[:BUCKETS] += np.bincount(_ngrams(block), minlength=BUCKETS)
-        if totals:
-            yield pd.DataFrame({"label": list(totals), "counts": [c.tobytes() for c in totals.values()]})
+            for label, known in totals.items():
+                found = np.flatnonzero(known)
+                yield pd.DataFrame({"label": label, "bucket": found, "n": known[found]})
 
+    # Counted where the sample is read, added up by Spark: at most one number per language and bucket comes back.
     totals: dict[str, np.ndarray] = {}
-    for label, counts in sample.coalesce(8).mapInPandas(count, "label string, counts binary").collect():
-        totals[label] = totals.get(label, 0) + np.frombuffer(counts, dtype=np.int64)
+    counted = sample.mapInPandas(count, "label string, bucket int, n long").groupBy("label", "bucket").agg(F.sum("n").alias("n"))
+    for label, rows in counted.toPandas().groupby("label"):
+        totals[label] = np.zeros(BUCKETS + 1, dtype=np.int64)
+        totals[label][rows["bucket"]] = rows["n"]
     languages = tuple(sorted(totals))
     if not languages:
         return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0))
@@ -84,7 +91,7 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", label_col: str =
 
 
 def _predict(model: LanguageModel, text: str | None) -> tuple[str, float]:
-    if text is None or not model.languages or not _LETTER.search(text):
+    if text is None or not model.languages or not _has_letter(text):
         return UNDETERMINED, 0.0
     likelihood = model.priors.copy()
     for block in _blocks(text):

@@ -29,6 +29,7 @@ from marquee.llm.word_memory import WordMemory
 
 CAPACITY = 4096
 GROUP_PIECES = 20_000
+MOST_LEFT_OPEN = 0.7
 REMEMBERED_WORDS = 400_000
 _PIECES = "piece int, start long, length long, ids_crc32 long"
 
@@ -139,8 +140,8 @@ def pack_by_sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarr
     return sequence, offset
 
 
-def _packed(items: DataFrame, groups: int, capacity: int) -> DataFrame:
-    """Pack ``(item, length)`` within random groups: adds ``bin`` and ``place``."""
+def _packed(items: DataFrame, groups: int, capacity: int, first: int) -> DataFrame:
+    """Pack ``(item, length)`` within random groups, numbered from ``first``: adds ``bin`` and ``place``."""
 
     def pack(batch: pd.DataFrame) -> pd.DataFrame:
         batch = batch.sort_values(["length", "item"], kind="stable").reset_index(drop=True)
@@ -148,7 +149,7 @@ def _packed(items: DataFrame, groups: int, capacity: int) -> DataFrame:
         return batch.assign(bin=(batch["bucket"].to_numpy() << 32) + number, place=place)[["item", "length", "bin", "place"]]
 
     return (items.withColumn("bucket", F.pmod(F.xxhash64("item"), F.lit(groups)))
-            .groupBy("bucket").applyInPandas(pack, "item long, length long, bin long, place long"))
+            .withColumn("bucket", F.col("bucket") + first).groupBy("bucket").applyInPandas(pack, "item long, length long, bin long, place long"))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
@@ -160,19 +161,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
     numbered = staged(pieces.withColumn("item", F.monotonically_increasing_id()), "packing-pieces")
     count = numbered.count()
     groups = max(1, -(-count // group_pieces))
-    placed = staged(_packed(numbered.select("item", "length"), groups, capacity), "packing-level")
+    placed = staged(_packed(numbered.select("item", "length"), groups, capacity, 0), "packing-level")
     home = placed.select("item", F.col("bin").alias("sequence_id"), F.col("place").alias("offset"))
-    level = 1
+    first = 0
     while groups > 1:
-        # What earlier groups left open is packed again as whole blocks.
+        # What earlier groups left open is packed again as whole blocks, in fewer groups of the same size. Where most
+        # sequences stay open, their gaps fit nothing that is left, and another level would save next to nothing.
         fills = placed.groupBy("bin").agg(F.sum("length").alias("length"))
         blocks = staged(fills.where(F.col("length") < capacity).withColumnRenamed("bin", "item"), "packing-open")
-        groups = min(groups - 1, max(1, -(-blocks.count() // group_pieces)))
-        placed = staged(_packed(blocks, groups, capacity)
-                        .withColumn("bin", F.col("bin") + F.lit(level << 56)), "packing-level")
+        fewer = max(1, -(-blocks.count() // group_pieces))
+        if fewer > groups * MOST_LEFT_OPEN:
+            break
+        first, groups = first + groups, fewer
+        placed = staged(_packed(blocks, groups, capacity, first), "packing-level")
         moved = placed.select(F.col("item").alias("sequence_id"), "bin", "place")
         home = (home.join(moved, "sequence_id", "left")
                 .select("item", F.coalesce("bin", "sequence_id").alias("sequence_id"),
                         (F.col("offset") + F.coalesce("place", F.lit(0))).alias("offset")))
-        level += 1
     return numbered.join(home, "item").drop("item")

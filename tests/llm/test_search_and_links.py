@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.llm import packing
 from marquee.llm.components import connected_components
 from marquee.llm.near_duplicates import link_fingerprints, near_duplicate_components, near_links, simhash64
 from marquee.llm.packing import pack_by_sum_of_squares, pack_pieces
@@ -97,3 +98,12 @@ def test_packing_is_gapless_and_tight(spark):
     assert len(ends) <= 1.03 * lengths.sum() / 100
     assert pack_by_sum_of_squares(np.array([], dtype=np.int64), 100)[0].size == 0
     assert pack_pieces(rows.where("false"), 100).count() == 0
+
+
+def test_pieces_over_half_the_capacity_need_few_levels(spark, monkeypatch):
+    levels = []
+    packed = packing._packed
+    monkeypatch.setattr(packing, "_packed", lambda *args: levels.append(args[1]) or packed(*args))
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), (51 + F.col("id") % 50).alias("length"))
+    result = pack_pieces(rows, capacity=100, group_pieces=20)
+    assert result.select("sequence_id").distinct().count() == 4000 and len(levels) <= 8 and levels[0] == 200
