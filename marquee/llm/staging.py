@@ -21,7 +21,7 @@ def _write(df: DataFrame, folder: str) -> DataFrame:
     before = spark.conf.get(_RELEASE_SHUFFLES, "false")
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        df.write.parquet(folder)
+        df.write.option("compression", "zstd").parquet(folder)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(folder)
