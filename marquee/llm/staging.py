@@ -51,6 +51,9 @@ class PassingTables:
         return _write(df, folder)
 
     def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         for folder in self.folders:
             path(folder).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path(folder), True)
