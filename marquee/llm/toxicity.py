@@ -1,12 +1,13 @@
 """Toxicity scores from a weighted finite-state pattern grammar.
 
 Words become symbols: insult, threat, target, negation, reported speech or
-other; insults and threats are looked up in word lists. Three small transducers
-read the symbols of a clause, one each for its target, negation and quotation;
-composed into one machine they give every insult or threat the context it stands
-in ("you are a ...", "is not a ...", "he said ..."). A document's score adds up
-its insults, whatever their clause, and those in each kind of clause: how much
-each counts is learned from labels, as are the insults that the word lists lack.
+other, and each clause closes with an end symbol. Five small transducers read
+them: one accepts insulting clauses, one threatening clauses, the others mark
+target, negation and quotation. Composed into one machine they tell which clauses
+are abuse, and in what context ("you are a ...", "is not a ...", "he said ...").
+Only accepted clauses count. A single insulting word that is aimed at nobody is
+not accepted; further ones in the same text are. How much each kind of clause
+counts is learned from labels, as are the insults that the word lists lack.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ TARGETS = "you your yours u du dich dir euch ihr tu toi te vous tú te usted ust
 NEGATIONS = "not never no isn't aren't don't won't nicht kein keine nie pas jamais aucun nunca ningún tampoco".split()
 REPORTS = """said says told claimed wrote quoted called sagte schrieb nannte behauptete
     dit écrit affirmé appelé dijo escribió llamó afirmó""".split()
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
+SYMBOLS = OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, END = range(7)
 
 STEM_LENGTHS = (4, 5, 6)
 NEGATED_WORDS = 3
@@ -59,12 +60,19 @@ class Transducer:
         return self.moves.get((state, symbol), state)
 
 
+# States: nothing yet, an insult before, a target, an insulting clause. An insult needs a target in its clause or
+# an insult before it, in this clause or an earlier one.
+INSULTING = Transducer({(0, INSULT): 1, (0, TARGET): 2, (1, INSULT): 3, (1, TARGET): 3, (2, INSULT): 3,
+                        (2, END): 0, (3, END): 1}, (0, 0, 0, 1))
+# States: nothing yet, a threat, a target, both in one clause.
+THREATENING = Transducer({(0, THREAT): 1, (0, TARGET): 2, (1, TARGET): 3, (2, THREAT): 3,
+                          (1, END): 0, (2, END): 0, (3, END): 0}, (0, 0, 0, 1))
 # Once a target or a report is read, the rest of the clause is aimed or quoted.
-AIMED = Transducer({(0, TARGET): 1}, (0, 1))
-QUOTED = Transducer({(0, REPORT): 1}, (0, 1))
+AIMED = Transducer({(0, TARGET): 1, (1, END): 0}, (0, 1))
+QUOTED = Transducer({(0, REPORT): 1, (1, END): 0}, (0, 1))
 # A negation holds for the next few words.
-NEGATED = Transducer({(s, x): NEGATED_WORDS if x == NEGATION else max(0, s - 1)
-                      for s in range(NEGATED_WORDS + 1) for x in range(6)}, (0,) + (1,) * NEGATED_WORDS)
+NEGATED = Transducer({(s, x): NEGATED_WORDS if x == NEGATION else 0 if x == END else max(0, s - 1)
+                      for s in range(NEGATED_WORDS + 1) for x in SYMBOLS}, (0,) + (1,) * NEGATED_WORDS)
 
 
 def compose(*machines: Transducer) -> tuple[dict[tuple[int, int], int], list[tuple[int, ...]]]:
@@ -72,11 +80,11 @@ def compose(*machines: Transducer) -> tuple[dict[tuple[int, int], int], list[tup
     states = list(product(*(range(len(m.marks)) for m in machines)))
     number = {s: n for n, s in enumerate(states)}
     moves = {(number[s], x): number[tuple(m.step(q, x) for m, q in zip(machines, s))]
-             for s in states for x in range(6)}
+             for s in states for x in SYMBOLS}
     return moves, [tuple(m.marks[q] for m, q in zip(machines, s)) for s in states]
 
 
-_MOVES, _MARKS = compose(AIMED, NEGATED, QUOTED)
+_MOVES, _MARKS = compose(INSULTING, THREATENING, AIMED, NEGATED, QUOTED)
 FEATURES = ("insult", "aimed insult", "negated insult", "quoted insult", "threat", "density")
 
 
@@ -112,30 +120,32 @@ class ClauseReader:
         return any(self._weight(w) or _SYMBOLS.get(w) == THREAT for w in _WORD.findall(chunk))
 
     def features(self, text: str | None) -> list[float]:
-        """Abuse found in the clauses of a whole text, by ``FEATURES``; zeros without any."""
+        """Abuse found in the accepted clauses of a whole text, by ``FEATURES``; zeros without any."""
         sums = [0.0] * len(FEATURES)
         text = (text or "").lower()
         if not any(self.chunks.all(text.split())):
             return sums
         clauses = _CLAUSE.split(text)
+        state = 0
         for clause in clauses:
             words = _WORD.findall(clause)
-            state, found = 0, []
+            found = []
             for word, weight in zip(words, self.words.all(words)):
                 symbol = INSULT if weight else _SYMBOLS.get(word, OTHER)
                 if symbol in (INSULT, THREAT):
                     found.append((symbol, weight, state))
                 state = _MOVES[state, symbol]
-            aimed = _MARKS[state][0]  # a target after the insult counts too
+            insulting, threatening, aimed, _, _ = _MARKS[state]  # a target after the insult counts too
+            state = _MOVES[state, END]
             for symbol, weight, at in found:
-                _, negated, quoted = _MARKS[at]
+                _, _, _, negated, quoted = _MARKS[at]
                 if symbol == THREAT:
-                    sums[4] += aimed * (not negated) * (not quoted)
-                    continue
-                sums[0] += weight
-                sums[1] += weight * aimed
-                sums[2] += weight * negated
-                sums[3] += weight * quoted
+                    sums[4] += threatening * (not negated) * (not quoted)
+                elif insulting:
+                    sums[0] += weight
+                    sums[1] += weight * aimed
+                    sums[2] += weight * negated
+                    sums[3] += weight * quoted
         return [float(np.log1p(x)) for x in sums[:5]] + [float(min(1.0, 10 * sums[0] / len(clauses)))]
 
 
