@@ -124,7 +124,10 @@ def results_movie_rows(movies: DataFrame, productions_countries: DataFrame, coun
     Nothing is deduplicated and batches are not aligned; null ids never match.
     Equal (movie, company name) rows are counted instead of carried along, and
     repeated only after the last join, so multiplied rows are never shuffled.
+    That join's few input bytes make very many rows, so its tasks are fixed in
+    number; merged by size, they would leave most of the work to a few of them.
     """
+    parts = int(movies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     m = movies.select(F.col("movie_id").cast("bigint").alias("movie_id"), "year_release_date",
                       "budget", "revenue")
     with_countries = (m.join(productions_countries.select("movie_id", "country_id"), "movie_id")
@@ -134,7 +137,7 @@ def results_movie_rows(movies: DataFrame, productions_countries: DataFrame, coun
     names = productions_companies.groupBy("company_id", "company_name").agg(F.count(F.lit(1)).alias("deliveries"))
     company_names = (links.join(names, "company_id").groupBy("movie_id", "company_name")
                      .agg(F.sum(F.col("links") * F.col("deliveries")).alias("rows")))
-    return (with_countries.join(company_names, "movie_id")
+    return (with_countries.repartition(parts, "movie_id").join(company_names.repartition(parts, "movie_id"), "movie_id")
             .select("year_release_date", "country_name", "company_name", "budget", "revenue",
                     F.explode(F.sequence(F.lit(1).cast("bigint"), "rows")).alias("row")).drop("row"))
 

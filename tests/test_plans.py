@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.tables import Lake
 from marquee.plans import analytics, gold
+from marquee.plans.gold import results_movie_rows
 from marquee.plans.model import Catalogue
 
 
@@ -39,3 +40,15 @@ def test_top_k_is_limited_before_the_shuffle(spark, data_root):
 def test_small_dimensions_are_broadcast_by_their_size(spark, data_root):
     plan = _plan(analytics.country_distinct_movie_totals(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in plan
+
+
+def test_multiplied_rows_are_spread_over_tasks(spark):
+    """Few joined bytes that make many rows are not merged into one task."""
+    ids = spark.range(200)
+    movies = ids.selectExpr("cast(id as int) movie_id", "2000 year_release_date", "1D budget", "2D revenue")
+    rows = results_movie_rows(movies, ids.selectExpr("id movie_id", "1L country_id"), spark.sql("SELECT 1L country_id, 'x' country_name"),
+                              ids.selectExpr("id movie_id", "1L company_id"),
+                              spark.range(50).selectExpr("1L company_id", "'y' company_name"))
+    tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 200 * 50
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
