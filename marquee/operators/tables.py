gold_results_movie: store short row groups

Symptom: Writing results_movie takes most of the CPU time of the job, 1.3 million joined rows making 121 million stored ones.
Evidence: A CPU profile put 18 % of the write into Parquet measuring its buffers. It guesses the next check from the bytes per row; these repeated rows take less than one byte each, so in a long row group it checks after every row.
Fix: The table is created with at most 131072 rows per row group, which also holds for later writes to it. Rows are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2051 -> 1614 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.30 GB, longest task 89 -> 65 s, peak JVM execution memory of a task 247 -> 247 MB; at 6 GB of input CPU 11035 -> 8103 s, shuffle 4.68 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.76 GB, longest task 465 -> 335 s, peak JVM execution memory of a task 742 -> 742 MB.

@@ -30,6 +30,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from marquee.session import new_work_folder
 
 _VALUE = re.compile(r"^[0-9A-Za-z_\-:. ]+$")
+# Most rows in a Parquet row group. The writer guesses from the bytes per row when to measure its buffers again.
+# Where many equal rows take less than a byte each, that guess fails in long row groups: it measures after every row.
+ROW_GROUP_LIMIT = "parquet.block.row.count.limit"
 
 
 class KeyViolation(ValueError):
@@ -92,13 +95,14 @@ class Lake:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(path) and len(fs.listStatus(path)) > 0
 
-    def _create(self, table: str, schema: StructType, partition_col: str | None) -> None:
+    def _create(self, table: str, schema: StructType, partition_col: str | None, rows_per_group: int | None = None) -> None:
         """Register the table; a folder written by an earlier session is attached as it is."""
         existed = self._has_files(self.path(table))
         parts = f"PARTITIONED BY (`{partition_col}`)" if partition_col else ""
+        groups = f", '{ROW_GROUP_LIMIT}' '{rows_per_group}'" if rows_per_group else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic', compression '{self.compression}') "
+            f"OPTIONS (partitionOverwriteMode 'dynamic', compression '{self.compression}'{groups}) "
             f"{parts} LOCATION '{self.path(table)}'")
         if partition_col and existed:
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
@@ -153,11 +157,14 @@ class Lake:
         df.write.insertInto(self.name(table), overwrite=True)
         return self.read(table)
 
-    def create_as_select(self, df: DataFrame, table: str) -> DataFrame:
-        """Store ``df`` as a new unpartitioned table; fail if the table exists."""
+    def create_as_select(self, df: DataFrame, table: str, rows_per_group: int | None = None) -> DataFrame:
+        """Store ``df`` as a new unpartitioned table; fail if the table exists.
+
+        Its row groups hold ``rows_per_group`` rows at most, now and in later writes.
+        """
         if self.exists(table) or self._has_files(self.path(table)):
             raise FileExistsError(f"table {self.database}.{table} already exists")
-        self._create(table, df.schema, None)
+        self._create(table, df.schema, None, rows_per_group)
         df.write.insertInto(self.name(table))
         return self.read(table)
 

@@ -29,6 +29,8 @@ MGL_KEY = ["movie_id", "language_id", "genre_id", "created_date"]
 CPC_TABLE = "results_country_prod_company"
 CPC_KEY = ["movie_id", "country_id", "company_id", "created_date"]
 RESULTS_TABLE = "results_movie"
+# Its rows repeat so often that they take less than a byte each; short row groups keep writing them cheap.
+RESULTS_ROWS_PER_GROUP = 131_072
 
 
 def _in_batches(df: DataFrame, batches: list[str] | None) -> DataFrame:
@@ -220,7 +222,7 @@ def _results_rows(cat: Catalogue) -> DataFrame:
 def gold_results_movie(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Create ``results_movie`` over all batches; fail if it already exists."""
     lake = _lake(spark, lake)
-    return lake.create_as_select(_results_rows(Catalogue(spark, tables_dir, lake=lake)), RESULTS_TABLE)
+    return lake.create_as_select(_results_rows(Catalogue(spark, tables_dir, lake=lake)), RESULTS_TABLE, RESULTS_ROWS_PER_GROUP)
 
 
 def refresh_results_movie(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from marquee.operators.tables import Lake
@@ -42,6 +44,21 @@ def test_results_movie_fan_out(spark, catalogue, scratch):
     assert gold.refresh_results_movie(spark, catalogue, lake=lake).count() == 33
 
 
+def row_groups(folder):
+    """Rows in each row group of a folder's Parquet files."""
+    files = [pq.ParquetFile(f).metadata for f in Path(folder).glob("*.parquet")]
+    return [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+
+
+def test_results_movie_is_stored_in_short_row_groups(spark, catalogue, scratch, monkeypatch):
+    monkeypatch.setattr(gold, "RESULTS_ROWS_PER_GROUP", 5)
+    lake = Lake(spark, scratch)
+    for store in (gold.gold_results_movie, gold.refresh_results_movie):
+        store(spark, catalogue, lake=lake)
+        groups = row_groups(lake.path(gold.RESULTS_TABLE))
+        assert sum(groups) == 33 and max(groups) == 5
+
+
 def test_country_reports(spark, catalogue):
     avg = {r.country_name: tuple(r)[1:] for r in reports.country_totals_avg(spark, catalogue).collect()}
     assert avg["US"] == (21, 2100.0, Decimal("100.00"), 6310.0, Decimal("300.48"))
