@@ -228,7 +228,7 @@ def gold_results_movie(spark: SparkSession, tables_dir: str, lake: Lake | None =
 def refresh_results_movie(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Create or replace ``results_movie`` in full."""
     lake = _lake(spark, lake)
-    return lake.overwrite(_results_rows(Catalogue(spark, tables_dir, lake=lake)), RESULTS_TABLE)
+    return lake.overwrite(_results_rows(Catalogue(spark, tables_dir, lake=lake)), RESULTS_TABLE, RESULTS_ROWS_PER_GROUP)
 
 
 def gold_results_movie_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

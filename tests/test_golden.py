@@ -50,10 +50,11 @@ def row_groups(folder):
     return [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
 
 
-def test_results_movie_is_stored_in_short_row_groups(spark, catalogue, scratch, monkeypatch):
+@pytest.mark.parametrize("create", [gold.gold_results_movie, gold.refresh_results_movie])
+def test_results_movie_is_stored_in_short_row_groups(spark, catalogue, scratch, monkeypatch, create):
     monkeypatch.setattr(gold, "RESULTS_ROWS_PER_GROUP", 5)
     lake = Lake(spark, scratch)
-    for store in (gold.gold_results_movie, gold.refresh_results_movie):
+    for store in (create, gold.refresh_results_movie):
         store(spark, catalogue, lake=lake)
         groups = row_groups(lake.path(gold.RESULTS_TABLE))
         assert sum(groups) == 33 and max(groups) == 5
