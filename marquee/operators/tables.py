results_movie_new_batch: store short row groups

Symptom: Writing the multiplied rows takes over half of the job's CPU time.
Evidence: Its event log over 121 million result rows has the write of earlier deliveries and that of the new batch as the two largest stages. In long row groups of such repeated rows, Parquet measures its buffers after every row.
Fix: Both partitions are written with at most 131072 rows per row group. Rows are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1799 -> 1763 s, shuffle 2.12 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.76 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 635 -> 635 MB; at 6 GB of input CPU 8792 -> 6365 s, shuffle 13.43 -> 13.43 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.23 GB, longest task 84 -> 43 s, peak JVM execution memory of a task 1040 -> 1040 MB.

@@ -257,14 +257,18 @@ class Lake:
         self._unstage(folder)
         return self.read(table)
 
-    def store_partition(self, df: DataFrame, table: str, partition_col: str, value: str) -> DataFrame:
+    def store_partition(self, df: DataFrame, table: str, partition_col: str, value: str,
+                        rows_per_group: int | None = None) -> DataFrame:
         """Replace one partition by ``df``, which lacks the partition column and must not read that partition.
 
-        Rows go straight to the partition's folder, without the sort of a write to many partitions.
+        Rows go straight to the partition's folder, without the sort of a write to many partitions,
+        in row groups of ``rows_per_group`` rows at most.
         """
         if not self.attached(table, partition_col):
             self._create(table, StructType([*df.schema.fields, StructField(partition_col, StringType())]), partition_col)
-        df.write.mode("overwrite").option("compression", self.compression).parquet(f"{self.path(table)}/{partition_col}={value}")
+        groups = {ROW_GROUP_LIMIT: rows_per_group} if rows_per_group else {}
+        (df.write.mode("overwrite").options(compression=self.compression, **groups)
+         .parquet(f"{self.path(table)}/{partition_col}={value}"))
         self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION (`{partition_col}` = {_literal(value)})")
         self.spark.catalog.refreshTable(self.name(table))
         return self.read(table)

@@ -82,9 +82,11 @@ def results_movie_new_batch(spark: SparkSession, tables_dir: str, file_date: str
         tables = [movies, raw.links("productions_countries"), raw.countries(), raw.links("movies_companies"),
                   raw.productions_companies()]
         if not lake.attached(TABLE, ARRIVED):
-            lake.store_partition(gold.results_movie_rows(*map(before, tables)), TABLE, ARRIVED, "earlier")
+            lake.store_partition(gold.results_movie_rows(*map(before, tables)), TABLE, ARRIVED, "earlier",
+                                 gold.RESULTS_ROWS_PER_GROUP)
         with lake.staged(added_results(*tables, file_date)) as added:
-            lake.store_partition(added.select(*VALUES, _copies(F.col("added_rows"))).drop("copy"), TABLE, ARRIVED, file_date)
+            lake.store_partition(added.select(*VALUES, _copies(F.col("added_rows"))).drop("copy"), TABLE, ARRIVED, file_date,
+                                 gold.RESULTS_ROWS_PER_GROUP)
     return (lake.read(TABLE).where(F.col(ARRIVED) == file_date).groupBy(VALUES)
             .agg(F.count(F.lit(1)).alias("added_rows")))
 

@@ -6,8 +6,10 @@ import datetime as dt
 import decimal
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 
 from marquee.sources.raw import DECLARED
 
@@ -57,3 +59,9 @@ def diff(spark_rows, duck_rows, digits: int = 9, show: int = 5) -> str:
     only_b = list((b - a).elements())[:show]
     return (f"spark {sum(a.values())} rows, duckdb {sum(b.values())} rows\n"
             f"only in spark: {only_a}\nonly in duckdb: {only_b}")
+
+
+def row_groups(folder: str) -> list[int]:
+    """Rows in each row group of the Parquet files in ``folder`` and below."""
+    files = [pq.ParquetFile(f).metadata for f in Path(folder).rglob("*.parquet")]
+    return [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from decimal import Decimal
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from marquee.operators.tables import Lake
 from marquee.plans import gold, reports
+from tests.comparison import row_groups
 from tests.fixtures import B, write_catalogue
 
 
@@ -44,12 +43,6 @@ def test_results_movie_fan_out(spark, catalogue, scratch):
     assert gold.refresh_results_movie(spark, catalogue, lake=lake).count() == 33
 
 
-def row_groups(folder):
-    """Rows in each row group of a folder's Parquet files."""
-    files = [pq.ParquetFile(f).metadata for f in Path(folder).glob("*.parquet")]
-    return [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
-
-
 @pytest.mark.parametrize("create", [gold.gold_results_movie, gold.refresh_results_movie])
 def test_results_movie_is_stored_in_short_row_groups(spark, catalogue, scratch, monkeypatch, create):
     monkeypatch.setattr(gold, "RESULTS_ROWS_PER_GROUP", 5)

@@ -19,7 +19,7 @@ from marquee.plans.model import Catalogue
 from marquee.plans.restatements import country_revenue_restatements
 from marquee.plans.results_increment import TABLE, VALUES, results_movie_new_batch
 from marquee.sources.raw import DECLARED, RawTables
-from tests.comparison import diff
+from tests.comparison import diff, row_groups
 from tests.fixtures import A, B, movie_line, write_catalogue
 
 C = "2025-01-06"
@@ -121,6 +121,15 @@ def test_results_grow_by_exactly_the_new_rows(spark, scratch):
         assert stored - Counter(added) == Counter({(2010, "US", "North", 100.0, 300.0): 1})
 
 
+def test_added_results_are_stored_in_short_row_groups(spark, scratch, monkeypatch):
+    monkeypatch.setattr(gold, "RESULTS_ROWS_PER_GROUP", 5)
+    folder = write_catalogue(spark, f"{scratch}/tables")
+    lake = Lake(spark, f"{scratch}/lake")
+    results_movie_new_batch(spark, folder, B, lake=lake)
+    groups = row_groups(lake.path(TABLE))
+    assert sum(groups) == 33 and max(groups) == 5
+
+
 def test_gold_files_are_stored_in_order(spark, data_root, scratch):
     lake = Lake(spark, scratch, rows_per_file=40)
     for _ in range(2):
